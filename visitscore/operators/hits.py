@@ -79,7 +79,7 @@ def first_conversion(rows: DataFrame, pattern: str = PAYMENT_PAGE) -> DataFrame:
 
 
 def pre_conversion_hits(rows: DataFrame, cutoffs: DataFrame,
-                        hot: DataFrame | None = None) -> DataFrame:
+                        hot: list | None = None) -> DataFrame:
     """Interaction hits strictly before the visitor's first payment-page hit.
 
     ``cutoffs`` is :func:`first_conversion`; visitors without one keep every

@@ -108,7 +108,7 @@ def sessions_from_partials(partials: DataFrame) -> DataFrame:
             .select(*SESSION_COLUMNS))
 
 
-def session_summary(rows: DataFrame, hot: DataFrame | None = None,
+def session_summary(rows: DataFrame, hot: list | None = None,
                     pattern: str = PAYMENT_PAGE) -> DataFrame:
     """One row per visit with pre-conversion interaction hits.
 

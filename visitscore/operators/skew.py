@@ -38,32 +38,36 @@ class SkewPolicy:
         )
 
 
-def hot_keys(key_counts: DataFrame, key: str, count_col: str,
-             policy: SkewPolicy) -> DataFrame:
-    """The heaviest keys above the policy threshold, at most ``max_hot_keys``."""
-    return (key_counts
-            .where(F.col(count_col) > F.lit(policy.hot_key_rows))
-            .orderBy(F.col(count_col).desc(), F.col(key))
-            .limit(policy.max_hot_keys)
-            .select(key))
+def hot_keys(rows: DataFrame, key: str, policy: SkewPolicy) -> list:
+    """The heaviest keys of ``rows`` above the policy threshold, at most ``max_hot_keys``.
+
+    Counting rows per key reads only the key column and combines map-side.
+    The result is a bounded list (a vocabulary, not rows), so it is collected
+    and used as a literal set; an empty list means no key needs splitting.
+    """
+    counts = (rows.where(F.col(key).isNotNull()).groupBy(key).count()
+              .where(F.col("count") > F.lit(policy.hot_key_rows))
+              .orderBy(F.col("count").desc(), F.col(key))
+              .limit(policy.max_hot_keys))
+    return [r[0] for r in counts.select(key).collect()]
 
 
 def join_per_key(facts: DataFrame, per_key: DataFrame, key: str,
-                 hot: DataFrame | None = None, how: str = "inner") -> DataFrame:
+                 hot: list | None = None, how: str = "inner") -> DataFrame:
     """Attach the columns of ``per_key`` (at most one row per key) to ``facts``.
 
-    ``hot`` lists keys to route through a broadcast; it must be bounded, as
-    produced by :func:`hot_keys`. ``how`` is ``inner`` or ``left``.
+    ``hot`` lists keys to route through a broadcast of their per-key rows; it
+    is bounded, as returned by :func:`hot_keys`. ``how`` is ``inner`` or
+    ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if hot is None:
+    if not hot:
         return facts.join(per_key, key, how)
-    hot_b = F.broadcast(hot)
-    hot_facts = facts.join(hot_b, key, "left_semi")
-    cold_facts = facts.join(hot_b, key, "left_anti")
-    hot_rows = per_key.join(hot_b, key, "left_semi")
-    cold_rows = per_key.join(hot_b, key, "left_anti")
+    is_hot = F.col(key).isin(hot)
+    hot_facts = facts.where(is_hot)
+    cold_facts = facts.where(~is_hot | F.col(key).isNull())
+    hot_rows = per_key.where(is_hot)
+    cold_rows = per_key.where(~is_hot)
     return (hot_facts.join(F.broadcast(hot_rows), key, how)
             .unionByName(cold_facts.join(cold_rows, key, how)))
-

@@ -128,7 +128,7 @@ LATEST_FIELDS = [
 
 
 def retained_rollup(sessions: DataFrame, bounds: DataFrame,
-                    hot: DataFrame | None = None) -> DataFrame:
+                    hot: list | None = None) -> DataFrame:
     """Sessions after the visitor's threshold, rolled up with the latest visit's values."""
     kept = (join_per_key(sessions, bounds, "clientId", hot=hot)
             .where(F.col("visitId") > F.col("visitId_threshold")))
@@ -183,7 +183,7 @@ def user_latest_attributes(rollup: DataFrame) -> DataFrame:
 
 
 def user_sequences(sessions: DataFrame, bounds: DataFrame,
-                   hot: DataFrame | None = None) -> DataFrame:
+                   hot: list | None = None) -> DataFrame:
     """Per visitor, arrays over retained visits in visitId order.
 
     The arrays hold one element per retained visit, so a visitor's row grows
@@ -250,7 +250,7 @@ VISIT_STATS_COLUMNS = [
 ]
 
 
-def visit_stats(visits: DataFrame, bounds: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def visit_stats(visits: DataFrame, bounds: DataFrame, hot: list | None = None) -> DataFrame:
     """Visit frequency, time of day and bounce rate over visits in range.
 
     ``visits`` is :func:`visit_rows`; ``bounds`` holds ``visitId_threshold``
@@ -295,7 +295,7 @@ def visit_number_dates(rows: DataFrame) -> DataFrame:
 
 
 def days_since_last_visit(number_dates: DataFrame, vstats: DataFrame,
-                          hot: DataFrame | None = None) -> DataFrame:
+                          hot: list | None = None) -> DataFrame:
     """Days from the previous visit's date to the latest visit's date, plus 1; 0 if none."""
     latest = vstats.select("clientId", "latest_visit_number", F.col("d_max").alias("d_latest"))
     previous = (join_per_key(number_dates, latest, "clientId", hot=hot)
