@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import FeatureWindow
 from ..operators import hits as hit_ops
+from ..operators import profile as prof
 from ..operators import sessions as sess
 from ..operators import visitors as vis
 from ..sources.catalog import Catalog
@@ -136,3 +137,128 @@ def build_feature_table_job(spark: SparkSession, base: str) -> DataFrame:
     sessions = Catalog(spark, base).sessions()
     return _build_feature_table(sessions, TRAINING_WINDOW, table_path(spark, "feature_table"),
                                 today=TODAY)
+
+
+# ---------------------------------------------------------------- snapshots
+
+_SNAPSHOTS: dict = {}
+
+
+def training_snapshot(spark: SparkSession, base: str,
+                      window: FeatureWindow = TRAINING_WINDOW) -> DataFrame:
+    """The feature snapshot of ``window``, built once per session and reused.
+
+    The rows are materialized (written to the shared checkpoint folder when
+    the session names one), so the many analysis jobs that read the snapshot
+    do not rebuild it from the raw sessions.
+    """
+    from ..sources.tables import materialize
+
+    key = (spark.sparkContext.applicationId, base, window)
+    if key not in _SNAPSHOTS:
+        _SNAPSHOTS[key] = materialize(feature_snapshot(spark, base, window), "feature-snapshot")
+    return _SNAPSHOTS[key]
+
+
+# ---------------------------------------------------------------- profiling
+
+def _f(spark: SparkSession, base: str) -> DataFrame:
+    return training_snapshot(spark, base)
+
+
+def column_info_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.column_info(_f(spark, base))
+
+
+def missing_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.missing_report(_f(spark, base))
+
+
+def zero_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.zero_counts(_f(spark, base))
+
+
+def duplicate_value_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.duplicate_value_counts(_f(spark, base))
+
+
+def cardinality_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.cardinality(_f(spark, base))
+
+
+def value_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.value_counts(_f(spark, base))
+
+
+def describe_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.describe(_f(spark, base))
+
+
+def distribution_moments_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.distribution_moments(_f(spark, base))
+
+
+def histogram_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.histogram_report(_f(spark, base))
+
+
+def class_conditional_histogram_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.class_conditional_histogram(_f(spark, base))
+
+
+def class_conditional_mean_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.class_conditional_mean(_f(spark, base))
+
+
+def class_balance_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.class_balance(_f(spark, base))
+
+
+def label_distribution_by_group_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.label_distribution_by_group(_f(spark, base),
+                                            ["channelGrouping", "device_deviceCategory"])
+
+
+def feature_predictability_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.feature_predictability(_f(spark, base))
+
+
+def cardinality_breakdown_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.cardinality_breakdown(_f(spark, base))
+
+
+def top_k_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.top_k(_f(spark, base))
+
+
+def label_correlation_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.label_correlation(_f(spark, base))
+
+
+def correlation_matrix_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.correlation_matrix(_f(spark, base))
+
+
+def vif_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.vif(_f(spark, base))
+
+
+def duplicate_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.duplicate_rows(_f(spark, base))
+
+
+def approx_cardinality_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.approx_cardinality(Catalog(spark, base).sessions())
+
+
+def approx_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    return prof.approx_quantiles(_f(spark, base))
+
+
+def profile_table_job(spark: SparkSession, base: str) -> DataFrame:
+    """Profile the snapshot after saving it and reading it back for later analysis."""
+    from ..sources.tables import overwrite_table, read_table
+
+    dest = table_path(spark, "profiled_snapshot")
+    overwrite_table(_f(spark, base), dest)
+    return prof.profile_table(read_table(spark, dest))
