@@ -15,12 +15,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import FeatureWindow
+from ..config import AUDIENCE_THRESHOLD, SCORING_THRESHOLD, FeatureWindow
+from ..operators import evaluation as ev
 from ..operators import hits as hit_ops
 from ..operators import profile as prof
 from ..operators import sessions as sess
+from ..operators import scoring
 from ..operators import visitors as vis
 from ..sources.catalog import Catalog
+from ..sources.crm import exclude_users
+from ..sources.results import positive_probability
 from ..sources.sessions import scan_summary, scan_window
 from ..sources.tables import table_path
 from .features import FeatureParts, build_feature_table as _build_feature_table
@@ -262,3 +266,80 @@ def profile_table_job(spark: SparkSession, base: str) -> DataFrame:
     dest = table_path(spark, "profiled_snapshot")
     overwrite_table(_f(spark, base), dest)
     return prof.profile_table(read_table(spark, dest))
+
+
+# ---------------------------------------------------------------- stored scores
+
+def _scored(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    return ev.scored_outcomes(cat.results(), cat.sessions(), EVALUATION_SCORES,
+                              EVALUATION_OUTCOMES)
+
+
+def _counts(spark: SparkSession, base: str) -> DataFrame:
+    return ev.confusion_counts(_scored(spark, base), threshold=SCORING_THRESHOLD)
+
+
+def apply_threshold_job(spark: SparkSession, base: str) -> DataFrame:
+    return (ev.apply_thresholds(_scored(spark, base), {"pred_030": 0.3, "pred_058": 0.58})
+            .select("clientId", "label", "score", "pred_030", "pred_058"))
+
+
+def binary_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+    return ev.binary_metrics(_counts(spark, base))
+
+
+def mcc_job(spark: SparkSession, base: str) -> DataFrame:
+    return ev.mcc(_counts(spark, base))
+
+
+def confusion_matrix_job(spark: SparkSession, base: str) -> DataFrame:
+    return ev.confusion_matrix(_counts(spark, base))
+
+
+def classification_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return ev.classification_report(_counts(spark, base))
+
+
+def roc_curve_job(spark: SparkSession, base: str) -> DataFrame:
+    return ev.roc_curve(_scored(spark, base))
+
+
+def roc_auc_job(spark: SparkSession, base: str) -> DataFrame:
+    return ev.roc_auc(_scored(spark, base))
+
+
+def positive_probability_job(spark: SparkSession, base: str) -> DataFrame:
+    return positive_probability(Catalog(spark, base).results())
+
+
+def _results_of(spark: SparkSession, base: str, day: dt.date) -> DataFrame:
+    return Catalog(spark, base).results().where(F.col("prediction_date") == F.lit(day))
+
+
+def propensity_bands_job(spark: SparkSession, base: str) -> DataFrame:
+    """Band the serving day's scores and store them in the staging table for that day."""
+    from ..sources.tables import overwrite_partitions, read_partition
+
+    bands = scoring.propensity_bands(_results_of(spark, base, SERVING_DAY))
+    dest = table_path(spark, "propensity_bands")
+    overwrite_partitions(bands.withColumn("prediction_date", F.lit(SERVING_DAY)), dest,
+                         "prediction_date")
+    return (read_partition(spark, dest, "prediction_date", SERVING_DAY)
+            .select("clientId", "predicted_has_converted"))
+
+
+def exclude_users_job(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    bands = scoring.propensity_bands(_results_of(spark, base, SERVING_DAY))
+    return exclude_users(bands, cat.excluded_users())
+
+
+def export_audience_job(spark: SparkSession, base: str) -> DataFrame:
+    """Export the serving day's 0/1 audience to a CSV folder named for the day."""
+    from ..sources.tables import warehouse_dir
+
+    audience = scoring.audience_labels(_results_of(spark, base, SERVING_DAY), AUDIENCE_THRESHOLD)
+    dest = scoring.export_csv(audience, f"{warehouse_dir(spark)}/audience_export", SERVING_DAY)
+    return (spark.read.schema("clientId string, predicted_has_converted int")
+            .option("header", True).csv(dest))
