@@ -15,9 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import AUDIENCE_THRESHOLD, SCORING_THRESHOLD, FeatureWindow
+from ..config import (AUDIENCE_THRESHOLD, MIN_MAX_SCALED, SCORING_THRESHOLD, STANDARD_SCALED,
+                      FeatureWindow)
 from ..operators import evaluation as ev
 from ..operators import hits as hit_ops
+from ..operators import prep
 from ..operators import profile as prof
 from ..operators import sessions as sess
 from ..operators import scoring
@@ -343,3 +345,84 @@ def export_audience_job(spark: SparkSession, base: str) -> DataFrame:
     dest = scoring.export_csv(audience, f"{warehouse_dir(spark)}/audience_export", SERVING_DAY)
     return (spark.read.schema("clientId string, predicted_has_converted int")
             .option("header", True).csv(dest))
+
+
+# ---------------------------------------------------------------- cleaning and encoding
+
+def drop_sparse_columns_job(spark: SparkSession, base: str) -> DataFrame:
+    return prep.sparse_columns_report(_f(spark, base))
+
+
+def impute_mean_job(spark: SparkSession, base: str) -> DataFrame:
+    return prep.fit_mean_imputer(_f(spark, base))[1]
+
+
+def drop_high_cardinality_job(spark: SparkSession, base: str) -> DataFrame:
+    return prep.high_cardinality_report(_f(spark, base))
+
+
+def combine_classes_job(spark: SparkSession, base: str) -> DataFrame:
+    return prep.fit_class_combiner(_f(spark, base))[1]
+
+
+KMEANS_BINS = {"count_session": 2, "count_hit": 2, "totals_newVisits": 3,
+               "num_interactions": 3, "avg_visit_time": 3}
+
+
+def kmeans_bins_job(spark: SparkSession, base: str) -> DataFrame:
+    f = _f(spark, base)
+    return prep.kmeans_report(f, prep.fit_kmeans_bins(f, KMEANS_BINS))
+
+
+def quantile_labels_job(spark: SparkSession, base: str) -> DataFrame:
+    f = _f(spark, base)
+    return f.select("clientId", "count_hit", prep.quantile_labels(f, "count_hit").alias("label"))
+
+
+def quantile_bucketize_job(spark: SparkSession, base: str) -> DataFrame:
+    f = _f(spark, base)
+    _, bucket = prep.quantile_buckets(f, "days_since_last_visit")
+    return f.select("clientId", "days_since_last_visit", bucket.alias("bucket"))
+
+
+def drop_high_vif_job(spark: SparkSession, base: str) -> DataFrame:
+    v = prof.vif(_f(spark, base))
+    return v.select("column_name", "vif", (F.col("vif") > 10).alias("dropped"))
+
+
+def one_hot_job(spark: SparkSession, base: str) -> DataFrame:
+    return prep.fit_one_hot(_f(spark, base))[1]
+
+
+def hash_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """Categorical values hashed into a 256-wide sparse vector per visitor."""
+    from pyspark.ml.feature import FeatureHasher
+    from pyspark.ml.functions import vector_to_array
+
+    f = _f(spark, base)
+    _, cat = prof.roles(f)
+    hashed = FeatureHasher(inputCols=cat, outputCol="hashed", numFeatures=256,
+                           categoricalCols=cat).transform(f)
+    arr = vector_to_array("hashed")
+    return hashed.select("clientId", F.size(F.filter(arr, lambda x: x != 0)).alias("n_nonzero"),
+                         arr.alias("features"))
+
+
+def encode_label_job(spark: SparkSession, base: str) -> DataFrame:
+    return prep.encode_label(_f(spark, base))
+
+
+def standard_scale_job(spark: SparkSession, base: str) -> DataFrame:
+    f = _f(spark, base)
+    scaler = prep.fit_standard_scaler(f, STANDARD_SCALED)
+    return scaler.transform(f.select("clientId", *STANDARD_SCALED))
+
+
+def min_max_scale_job(spark: SparkSession, base: str) -> DataFrame:
+    f = _f(spark, base)
+    scaler = prep.fit_min_max_scaler(f, MIN_MAX_SCALED)
+    return scaler.transform(f.select("clientId", *MIN_MAX_SCALED))
+
+
+def nullify_sentinels_job(spark: SparkSession, base: str) -> DataFrame:
+    return prep.nullify_sentinels(_f(spark, base))
