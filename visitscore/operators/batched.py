@@ -1,0 +1,192 @@
+"""Many penalised logistic fits sharing each pass over the data.
+
+A grid search over penalty, strength and class weights with k folds is a few
+hundred small fits on the same rows. Fitting them one by one costs one Spark
+job per optimiser iteration and fit. Here every problem ``k`` is a row
+weighting (fold mask times class weight) plus a penalty; one pass over the
+design rows computes the loss, gradient and Hessian of all problems at their
+current weights, partition by partition with NumPy on Arrow batches, and the
+partial sums are tree-reduced on the executors. The driver holds only
+``K x p x p`` numbers and takes proximal Newton steps: a linear solve for L2,
+coordinate descent on the local quadratic model for L1. Steps are halved per
+problem until the penalised objective decreases.
+
+Objective of problem ``k``: ``C_k * sum_i w_ki * logloss_i + penalty(beta_k)``,
+the intercept unpenalised -- the same optimum as MLlib's logistic regression
+with ``regParam = 1 / (C_k * sum_i w_ki)``.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Problem:
+    """One fit: rows of folds other than ``holdout`` (0 = all rows), weighted by class."""
+
+    penalty: str
+    C: float
+    class0_weight: float
+    class1_weight: float
+    holdout: int = 0
+
+
+def _pass(rows: DataFrame, betas: np.ndarray, problems: list[Problem], want_hessian: bool = True):
+    """Loss, gradient and Hessian of every problem's smooth part at ``betas`` (K x (p+1))."""
+    folds = np.array([p.holdout for p in problems])
+    w0 = np.array([p.class0_weight for p in problems])
+    w1 = np.array([p.class1_weight for p in problems])
+    cs = np.array([p.C for p in problems])
+    k, q = betas.shape
+
+    def partial(batches):
+        import pandas as pd
+
+        loss = np.zeros(k)
+        grad = np.zeros((k, q))
+        hess = np.zeros((k, q, q)) if want_hessian else np.zeros((k, 1, 1))
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.hstack([np.vstack(b["x"].to_numpy()), np.ones((len(b), 1))])
+            y = b["label"].to_numpy(dtype=float)
+            fold = b["fold"].to_numpy()
+            mask = fold[:, None] != folds[None, :]
+            w = np.where(y[:, None] == 1, w1[None, :], w0[None, :]) * mask * cs[None, :]
+            z = x @ betas.T
+            mu = np.exp(-np.logaddexp(0.0, -z))
+            loss += np.sum(w * (np.logaddexp(0.0, z) - y[:, None] * z), axis=0)
+            grad += ((mu - y[:, None]) * w).T @ x
+            if want_hessian:
+                s = w * mu * (1 - mu)
+                hess += np.einsum("nk,ni,nj->kij", s, x, x, optimize=True)
+        yield pd.DataFrame({"loss": [loss.tolist()], "grad": [grad.ravel().tolist()],
+                            "hess": [hess.ravel().tolist()]})
+
+    parts = rows.mapInPandas(partial, "loss array<double>, grad array<double>, hess array<double>")
+    total = (parts.rdd
+             .map(lambda r: (np.array(r.loss), np.array(r.grad), np.array(r.hess)))
+             .treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1], a[2] + b[2]), depth=2))
+    loss, grad, hess = total
+    hess = hess.reshape(k, q, q) if want_hessian else None
+    return loss, grad.reshape(k, q), hess
+
+
+def _penalty(betas: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    coef = betas[:, :-1]
+    return np.where(l1, np.abs(coef).sum(axis=1), 0.5 * (coef ** 2).sum(axis=1))
+
+
+def _l1_model_step(beta, grad, hess, sweeps=200, tol=1e-12):
+    """Minimise g'd + d'Hd/2 + |beta + d|_1 over d (intercept free) by coordinate descent."""
+    k, q = beta.shape
+    z = beta.copy()
+    hd = np.zeros((k, q))
+    diag = np.einsum("kii->ki", hess)
+    for _ in range(sweeps):
+        biggest = 0.0
+        for j in range(q):
+            a = np.maximum(diag[:, j], 1e-300)
+            c = grad[:, j] + hd[:, j] - a * (z[:, j] - beta[:, j])
+            target = beta[:, j] - c / a
+            if j < q - 1:
+                new = np.sign(target) * np.maximum(np.abs(target) - 1.0 / a, 0.0)
+            else:
+                new = target
+            delta = new - z[:, j]
+            if np.any(delta):
+                hd += hess[:, :, j] * delta[:, None]
+                z[:, j] = new
+                biggest = max(biggest, float(np.max(np.abs(delta))))
+        if biggest < tol:
+            break
+    return z - beta
+
+
+def fit_many(rows: DataFrame, problems: list[Problem], max_passes: int = 100,
+             tol: float = 1e-10) -> np.ndarray:
+    """Optimal weights (coefficients, then intercept) for every problem, shape K x (p+1).
+
+    ``rows`` holds ``features`` (vector), ``label`` (0/1) and ``fold`` (int).
+    """
+    data = rows.select(vector_to_array("features").alias("x"), "label", "fold")
+    first = data.first()
+    p = len(first.x) if first else 0
+    k = len(problems)
+    l1 = np.array([pr.penalty == "l1" for pr in problems])
+    beta = np.zeros((k, p + 1))
+    loss, grad, hess = _pass(data, beta, problems)
+    obj = loss + _penalty(beta, l1)
+    step = np.ones(k)
+    pen_diag = np.ones(p + 1)
+    pen_diag[-1] = 0.0
+    direction = np.zeros_like(beta)
+    trial = beta
+    for _ in range(max_passes):
+        # Newton direction from the current point for problems whose last step was accepted.
+        l2_h = hess + np.where(l1[:, None, None], 0.0, 1.0) * np.diag(pen_diag)[None, :, :]
+        l2_g = grad + np.where(l1[:, None], 0.0, 1.0) * beta * pen_diag[None, :]
+        ridge = 1e-10 * np.eye(p + 1)[None, :, :]
+        new_dir = np.zeros_like(beta)
+        if (~l1).any():
+            new_dir[~l1] = -np.linalg.solve(l2_h[~l1] + ridge, l2_g[~l1][:, :, None])[:, :, 0]
+        if l1.any():
+            new_dir[l1] = _l1_model_step(beta[l1], grad[l1], hess[l1] + ridge)
+        fresh = step >= 1.0
+        direction[fresh] = new_dir[fresh]
+        if np.max(np.abs(direction * step[:, None])) < tol:
+            break
+        trial = beta + step[:, None] * direction
+        t_loss, t_grad, t_hess = _pass(data, trial, problems)
+        t_obj = t_loss + _penalty(trial, l1)
+        better = t_obj <= obj + 1e-12 * np.maximum(1.0, np.abs(obj))
+        beta = np.where(better[:, None], trial, beta)
+        grad = np.where(better[:, None], t_grad, grad)
+        hess = np.where(better[:, None, None], t_hess, hess)
+        gain = np.where(better, obj - t_obj, 0.0)
+        obj = np.where(better, t_obj, obj)
+        step = np.where(better, 1.0, step / 2.0)
+        if np.all(better & (gain <= tol * np.maximum(1.0, np.abs(obj)))):
+            break
+        if np.all(step < 1e-8):
+            break
+    return beta
+
+
+def holdout_counts(rows: DataFrame, betas: np.ndarray, problems: list[Problem],
+                   threshold: float = 0.5) -> np.ndarray:
+    """tp, fp, fn of class 1 on each problem's held-out fold, shape K x 3."""
+    data = rows.select(vector_to_array("features").alias("x"), "label", "fold")
+    folds = np.array([p.holdout for p in problems])
+    k = len(problems)
+
+    def partial(batches):
+        import pandas as pd
+
+        out = np.zeros((k, 3))
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.hstack([np.vstack(b["x"].to_numpy()), np.ones((len(b), 1))])
+            y = b["label"].to_numpy(dtype=float)[:, None]
+            held = b["fold"].to_numpy()[:, None] == folds[None, :]
+            pred = (x @ betas.T) > np.log(threshold / (1 - threshold))
+            out[:, 0] += np.sum(held & pred & (y == 1), axis=0)
+            out[:, 1] += np.sum(held & pred & (y == 0), axis=0)
+            out[:, 2] += np.sum(held & ~pred & (y == 1), axis=0)
+        yield pd.DataFrame({"c": [out.ravel().tolist()]})
+
+    total = (data.mapInPandas(partial, "c array<double>").rdd
+             .map(lambda r: np.array(r.c)).treeReduce(lambda a, b: a + b, depth=2))
+    return total.reshape(k, 3)
+
+
+def with_folds(rows: DataFrame, folds: DataFrame, key: str = "clientId") -> DataFrame:
+    """Attach fold numbers (one per key) to design rows."""
+    return rows.join(folds.select(key, F.col("fold").cast("int")), key)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AUDIENCE_THRESHOLD, LABEL, SCORING_THRESHOLD, FeatureWindow
+from ..operators import batched
 from ..operators import evaluation as ev
 from ..operators import sampling as smp
 from ..operators import training as tr
@@ -492,51 +492,63 @@ GRID_X = tuple(round(0.05 + 0.1 * i, 2) for i in range(10))
 GRID_PENALTIES = ("l1", "l2")
 
 
-def _fold_scores(rows: DataFrame, folds: int, penalty: str, C: float, x: float,
-                 parallel_rows) -> dict:
-    """Mean F1, recall and precision of class 1 over folds for one candidate."""
-    totals = {"f1": 0.0, "recall": 0.0, "precision": 0.0}
-    weighted = rows.withColumn("weight", F.when(F.col("label") == 1, F.lit(1.0 - x))
-                               .otherwise(F.lit(x)))
-    for fold in range(1, folds + 1):
-        train = weighted.where(F.col("fold") != fold)
-        test = weighted.where(F.col("fold") == fold)
-        tw = parallel_rows[fold]["w0"] * x + parallel_rows[fold]["w1"] * (1.0 - x)
-        model = tr.logistic(C=C, penalty=penalty, total_weight=tw, tol=1e-7,
-                            max_iter=200).fit(train)
-        scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("s"))
-        c = ev.confusion_counts(scored, "label", score="s", threshold=0.5).collect()[0]
-        tp, fp, fn = c.tp, c.fp, c.fn
-        totals["precision"] += tp / (tp + fp) if tp + fp else 0.0
-        totals["recall"] += tp / (tp + fn) if tp + fn else 0.0
-        totals["f1"] += 2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else 0.0
-    return {k: v / folds for k, v in totals.items()}
-
-
-def grid_scores(spark: SparkSession, base: str, features: list[str] | None = None,
-                folds: int = 5, parallelism: int = 8) -> list[tuple]:
-    """Every grid candidate with its mean class-1 F1, recall and precision over folds."""
+def _grid_rows(spark: SparkSession, base: str, features: list[str] | None, folds: int):
     from ..sources.tables import materialize
 
     prep = analysis_rows(spark, base, weights=None)
     snap = smp.stratified_folds(jobs.training_snapshot(spark, base), folds, seed=0)
-    rows = prep.rows.join(snap.select("clientId", "fold"), "clientId")
+    rows = batched.with_folds(prep.rows, snap)
     if features is not None:
         idx = [prep.names.index(n) for n in features]
         rows = (VectorSlicer(inputCol="features", outputCol="sub", indices=idx).transform(rows)
                 .drop("features").withColumnRenamed("sub", "features"))
-    rows = materialize(rows.select("clientId", "label", "fold", "features"), "grid-rows")
-    per_fold = {}
-    counts = rows.groupBy("fold").agg(F.count_if(F.col("label") == 0).alias("n0"),
-                                      F.count_if(F.col("label") == 1).alias("n1")).collect()
-    total0 = sum(r.n0 for r in counts)
-    total1 = sum(r.n1 for r in counts)
-    for r in counts:
-        per_fold[r.fold] = {"w0": float(total0 - r.n0), "w1": float(total1 - r.n1)}
+    return materialize(rows.select("clientId", "label", "fold", "features"), "grid-rows")
+
+
+def grid_scores(spark: SparkSession, base: str, features: list[str] | None = None,
+                folds: int = 5) -> list[tuple]:
+    """Every grid candidate with its mean class-1 F1, recall and precision over folds.
+
+    All candidate-fold fits share each pass over the rows (see
+    :mod:`visitscore.operators.batched`).
+    """
+    rows = _grid_rows(spark, base, features, folds)
     cands = [(p, C, x) for p in GRID_PENALTIES for C in GRID_C for x in GRID_X]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(lambda c: _fold_scores(rows, folds, *c, per_fold), cands))
-    return [(p, C, x, s) for (p, C, x), s in zip(cands, scores)]
+    problems = [batched.Problem(p, C, x, 1.0 - x, holdout=f)
+                for p, C, x in cands for f in range(1, folds + 1)]
+    betas = batched.fit_many(rows, problems)
+    counts = batched.holdout_counts(rows, betas, problems)
+    out = []
+    for i, (p, C, x) in enumerate(cands):
+        sums = {"f1": 0.0, "recall": 0.0, "precision": 0.0}
+        for f in range(folds):
+            tp, fp, fn = counts[i * folds + f]
+            sums["precision"] += tp / (tp + fp) if tp + fp else 0.0
+            sums["recall"] += tp / (tp + fn) if tp + fn else 0.0
+            sums["f1"] += 2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else 0.0
+        out.append((p, C, x, {k: v / folds for k, v in sums.items()}))
+    return out
+
+
+def refit_best(spark: SparkSession, base: str, penalty: str, C: float, x: float,
+               features: list[str] | None = None) -> PipelineModel:
+    """Refit one configuration on all rows of the snapshot, design included."""
+    rows = _grid_rows(spark, base, features, 5)
+    beta = batched.fit_many(rows, [batched.Problem(penalty, C, x, 1.0 - x, holdout=0)])[0]
+    prep = analysis_rows(spark, base, weights=None)
+    stages = [prep.design]
+    if features is not None:
+        idx = [prep.names.index(n) for n in features]
+        stages.append(VectorSlicer(inputCol="features", outputCol="sliced", indices=idx))
+        stages.append(_rename_features())
+    stages.append(tr.LogisticScorer(weights=json.dumps(beta.tolist())))
+    return PipelineModel(stages=stages)
+
+
+def _rename_features():
+    from pyspark.ml.feature import SQLTransformer
+
+    return SQLTransformer(statement="SELECT * EXCEPT (features), sliced AS features FROM __THIS__")
 
 
 def _ranked(results: list[tuple], metric: str) -> list[tuple]:
@@ -547,9 +559,7 @@ def grid_search_job(spark: SparkSession, base: str) -> DataFrame:
     results = grid_scores(spark, base)
     ranked = _ranked(results, "f1")
     best = ranked[0]
-    prep = analysis_rows(spark, base, weights={0: best[2], 1: 1.0 - best[2]})
-    refit = tr.fit_logistic_model(prep, C=best[1], penalty=best[0])
-    model = PipelineModel(stages=[prep.design, tr.scorer_from(refit)])
+    model = refit_best(spark, base, best[0], best[1], best[2])
     model.write().overwrite().save(model_path(spark, "grid_search_best"))
     rows = [(p, float(C), float(x), float(s["f1"]), i + 1, i == 0)
             for i, (p, C, x, s) in enumerate(ranked)]
@@ -592,13 +602,8 @@ def save_tuning_results_job(spark: SparkSession, base: str) -> DataFrame:
     best = best_configuration(spark, base)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     root = table_path(spark, "tuning_results")
-    prep_all = analysis_rows(spark, base, weights=None)
     for name, metric, _, p, C, x, _, feats in best:
-        prep = analysis_rows(spark, base, weights={0: x, 1: 1.0 - x})
-        idx = [prep_all.names.index(n) for n in feats]
-        rows = (VectorSlicer(inputCol="features", outputCol="sub", indices=idx)
-                .transform(prep.rows).drop("features").withColumnRenamed("sub", "features"))
-        model = tr.logistic(C=C, penalty=p, total_weight=prep.total_weight).fit(rows)
+        model = refit_best(spark, base, p, C, x, None if name == "all" else feats)
         model.write().overwrite().save(f"{root}_models/{name}_{metric}")
     table = spark.createDataFrame(
         [(r[0], r[1], r[3], r[4], r[5], r[6], now) for r in best],
