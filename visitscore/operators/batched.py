@@ -65,15 +65,17 @@ def _pass(rows: DataFrame, betas: np.ndarray, problems: list[Problem], want_hess
             grad += ((mu - y[:, None]) * w).T @ x
             if want_hessian:
                 s = w * mu * (1 - mu)
-                hess += np.einsum("nk,ni,nj->kij", s, x, x, optimize=True)
-        yield pd.DataFrame({"loss": [loss.tolist()], "grad": [grad.ravel().tolist()],
-                            "hess": [hess.ravel().tolist()]})
+                for lo in range(0, k, 32):
+                    xs = s[:, lo:lo + 32, None] * x[:, None, :]
+                    hess[lo:lo + 32] += np.tensordot(xs, x, axes=([0], [0]))
+        yield pd.DataFrame({"loss": [loss.tobytes()], "grad": [grad.tobytes()],
+                            "hess": [hess.tobytes()]})
 
-    parts = rows.mapInPandas(partial, "loss array<double>, grad array<double>, hess array<double>")
+    parts = rows.mapInPandas(partial, "loss binary, grad binary, hess binary")
     total = (parts.rdd
-             .map(lambda r: (np.array(r.loss), np.array(r.grad), np.array(r.hess)))
+             .map(lambda r: (np.frombuffer(r.loss), np.frombuffer(r.grad), np.frombuffer(r.hess)))
              .treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1], a[2] + b[2]), depth=2))
-    loss, grad, hess = total
+    loss, grad, hess = (np.array(a, copy=True) for a in total)
     hess = hess.reshape(k, q, q) if want_hessian else None
     return loss, grad.reshape(k, q), hess
 
@@ -83,7 +85,7 @@ def _penalty(betas: np.ndarray, l1: np.ndarray) -> np.ndarray:
     return np.where(l1, np.abs(coef).sum(axis=1), 0.5 * (coef ** 2).sum(axis=1))
 
 
-def _l1_model_step(beta, grad, hess, sweeps=200, tol=1e-12):
+def _l1_model_step(beta, grad, hess, sweeps=50, tol=1e-9):
     """Minimise g'd + d'Hd/2 + |beta + d|_1 over d (intercept free) by coordinate descent."""
     k, q = beta.shape
     z = beta.copy()
@@ -109,11 +111,12 @@ def _l1_model_step(beta, grad, hess, sweeps=200, tol=1e-12):
     return z - beta
 
 
-def fit_many(rows: DataFrame, problems: list[Problem], max_passes: int = 100,
+def fit_many(rows: DataFrame, problems: list[Problem], max_passes: int = 60,
              tol: float = 1e-10) -> np.ndarray:
     """Optimal weights (coefficients, then intercept) for every problem, shape K x (p+1).
 
     ``rows`` holds ``features`` (vector), ``label`` (0/1) and ``fold`` (int).
+    Problems that have converged drop out of later passes.
     """
     data = rows.select(vector_to_array("features").alias("x"), "label", "fold")
     first = data.first()
@@ -124,37 +127,39 @@ def fit_many(rows: DataFrame, problems: list[Problem], max_passes: int = 100,
     loss, grad, hess = _pass(data, beta, problems)
     obj = loss + _penalty(beta, l1)
     step = np.ones(k)
-    pen_diag = np.ones(p + 1)
-    pen_diag[-1] = 0.0
+    active = np.ones(k, dtype=bool)
+    pen = np.ones(p + 1)
+    pen[-1] = 0.0
+    ridge = 1e-10 * np.eye(p + 1)
     direction = np.zeros_like(beta)
-    trial = beta
     for _ in range(max_passes):
-        # Newton direction from the current point for problems whose last step was accepted.
-        l2_h = hess + np.where(l1[:, None, None], 0.0, 1.0) * np.diag(pen_diag)[None, :, :]
-        l2_g = grad + np.where(l1[:, None], 0.0, 1.0) * beta * pen_diag[None, :]
-        ridge = 1e-10 * np.eye(p + 1)[None, :, :]
-        new_dir = np.zeros_like(beta)
-        if (~l1).any():
-            new_dir[~l1] = -np.linalg.solve(l2_h[~l1] + ridge, l2_g[~l1][:, :, None])[:, :, 0]
-        if l1.any():
-            new_dir[l1] = _l1_model_step(beta[l1], grad[l1], hess[l1] + ridge)
-        fresh = step >= 1.0
-        direction[fresh] = new_dir[fresh]
-        if np.max(np.abs(direction * step[:, None])) < tol:
+        fresh = active & (step >= 1.0)
+        l2 = fresh & ~l1
+        if l2.any():
+            h = hess[l2] + np.diag(pen)[None] + ridge[None]
+            g = grad[l2] + beta[l2] * pen[None]
+            direction[l2] = -np.linalg.solve(h, g[:, :, None])[:, :, 0]
+        lasso = fresh & l1
+        if lasso.any():
+            direction[lasso] = _l1_model_step(beta[lasso], grad[lasso], hess[lasso] + ridge[None])
+        moves = np.max(np.abs(direction * step[:, None]), axis=1)
+        active &= moves >= tol
+        if not active.any():
             break
-        trial = beta + step[:, None] * direction
-        t_loss, t_grad, t_hess = _pass(data, trial, problems)
-        t_obj = t_loss + _penalty(trial, l1)
-        better = t_obj <= obj + 1e-12 * np.maximum(1.0, np.abs(obj))
-        beta = np.where(better[:, None], trial, beta)
-        grad = np.where(better[:, None], t_grad, grad)
-        hess = np.where(better[:, None, None], t_hess, hess)
-        gain = np.where(better, obj - t_obj, 0.0)
-        obj = np.where(better, t_obj, obj)
-        step = np.where(better, 1.0, step / 2.0)
-        if np.all(better & (gain <= tol * np.maximum(1.0, np.abs(obj)))):
-            break
-        if np.all(step < 1e-8):
+        idx = np.flatnonzero(active)
+        trial = beta[idx] + step[idx, None] * direction[idx]
+        t_loss, t_grad, t_hess = _pass(data, trial, [problems[i] for i in idx])
+        t_obj = t_loss + _penalty(trial, l1[idx])
+        better = t_obj <= obj[idx] + 1e-12 * np.maximum(1.0, np.abs(obj[idx]))
+        gain = np.where(better, obj[idx] - t_obj, 0.0)
+        take = idx[better]
+        beta[take], grad[take], hess[take] = trial[better], t_grad[better], t_hess[better]
+        obj[take] = t_obj[better]
+        step[idx] = np.where(better, 1.0, step[idx] / 2.0)
+        settled = better & (gain <= tol * np.maximum(1.0, np.abs(t_obj)))
+        active[idx[settled]] = False
+        active &= step >= 1e-8
+        if not active.any():
             break
     return beta
 
