@@ -661,3 +661,71 @@ def class_weights_job(spark: SparkSession, base: str) -> DataFrame:
     del weighted
     wmap = F.create_map(*[x for c, v in w.items() for x in (F.lit(c), F.lit(float(v)))])
     return counts.select(F.col(LABEL).cast("int"), "n_class", wmap[F.col(LABEL)].alias("weight"))
+
+
+# ------------------------------------------------------------------ oversampling
+
+SMOTE_COLUMNS = [
+    "count_session", "count_hit", "totals_newVisits", "bounce_rate", "num_interactions",
+    "historic_session", "historic_session_page", "avg_session_time", "avg_session_time_page",
+    "visits_per_day", "sessionQualityDim", "time_earliest_visit", "time_latest_visit",
+    "avg_visit_time", "earliest_visit_number", "latest_visit_number",
+]
+
+
+def _imputed(df: DataFrame, means_from: DataFrame | None = None) -> DataFrame:
+    from ..operators.prep import MeanImputer
+
+    src = means_from if means_from is not None else df
+    row = src.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in SMOTE_COLUMNS]).collect()[0]
+    imputer = MeanImputer({c: float(row[c] if row[c] is not None else 0.0) for c in SMOTE_COLUMNS})
+    return imputer.transform(df)
+
+
+def smote_job(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.oversample import smote
+
+    f = _imputed(jobs.training_snapshot(spark, base))
+    return smote(f, SMOTE_COLUMNS, ratio=0.5, k=5, seed=0)
+
+
+RESAMPLING_PAIRS = [(o, u) for o in (0.3, 0.4, 0.5) for u in (0.7, 0.6, 0.5)]
+
+
+def resampling_search_job(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:
+    """Cross-validated AUC of a linear SVM after SMOTE then undersampling of training folds."""
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.feature import VectorAssembler
+
+    from ..operators.oversample import smote
+    from ..sources.tables import materialize
+
+    f = materialize(smp.stratified_folds(_imputed(jobs.training_snapshot(spark, base)), folds,
+                                         seed=0), "resampling-folds")
+    assemble = VectorAssembler(inputCols=SMOTE_COLUMNS, outputCol="features")
+    scores: dict = {}
+    for fold in range(1, folds + 1):
+        train = f.where(F.col("fold") != fold)
+        test = assemble.transform(f.where(F.col("fold") == fold)).select(
+            F.col(LABEL).cast("double").alias("label"), "features")
+        for o in sorted({o for o, _ in RESAMPLING_PAIRS}):
+            over = materialize(smote(train, SMOTE_COLUMNS, ratio=o, seed=fold), "smote")
+            for oo, u in RESAMPLING_PAIRS:
+                if oo != o or u < o:
+                    continue
+                sample = smp.undersample(over, ratio=u, seed=fold)
+                rows = assemble.transform(sample).select(
+                    F.col(LABEL).cast("double").alias("label"), "features")
+                model = LinearSVC(maxIter=100, regParam=0.0).fit(rows)
+                scored = model.transform(test).select(
+                    "label", vector_to_array("rawPrediction")[1].alias("score"))
+                auc = ev.roc_auc(scored, "label", "score").collect()[0]["auc"]
+                scores.setdefault((o, u), []).append(auc)
+    out = []
+    for o, u in RESAMPLING_PAIRS:
+        if u < o:
+            out.append((o, u, "invalid", None))
+        else:
+            vals = [v for v in scores.get((o, u), []) if v is not None]
+            out.append((o, u, "ok", float(np.mean(vals)) if vals else None))
+    return spark.createDataFrame(out, "o double, u double, status string, mean_auc double")
