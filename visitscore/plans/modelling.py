@@ -693,34 +693,45 @@ RESAMPLING_PAIRS = [(o, u) for o in (0.3, 0.4, 0.5) for u in (0.7, 0.6, 0.5)]
 
 
 def resampling_search_job(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:
-    """Cross-validated AUC of a linear SVM after SMOTE then undersampling of training folds."""
+    """Cross-validated AUC of a linear SVM after SMOTE then undersampling of training folds.
+
+    Per fold, one exact neighbour search serves all oversampling ratios, and
+    the probes of the fold are fitted concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.classification import LinearSVC
     from pyspark.ml.feature import VectorAssembler
 
-    from ..operators.oversample import smote
+    from ..operators.oversample import MinorityNeighbours
     from ..sources.tables import materialize
 
     f = materialize(smp.stratified_folds(_imputed(jobs.training_snapshot(spark, base)), folds,
                                          seed=0), "resampling-folds")
     assemble = VectorAssembler(inputCols=SMOTE_COLUMNS, outputCol="features")
+    valid = [(o, u) for o, u in RESAMPLING_PAIRS if u >= o]
     scores: dict = {}
     for fold in range(1, folds + 1):
         train = f.where(F.col("fold") != fold)
         test = assemble.transform(f.where(F.col("fold") == fold)).select(
-            F.col(LABEL).cast("double").alias("label"), "features")
-        for o in sorted({o for o, _ in RESAMPLING_PAIRS}):
-            over = materialize(smote(train, SMOTE_COLUMNS, ratio=o, seed=fold), "smote")
-            for oo, u in RESAMPLING_PAIRS:
-                if oo != o or u < o:
-                    continue
-                sample = smp.undersample(over, ratio=u, seed=fold)
-                rows = assemble.transform(sample).select(
-                    F.col(LABEL).cast("double").alias("label"), "features")
-                model = LinearSVC(maxIter=100, regParam=0.0).fit(rows)
-                scored = model.transform(test).select(
-                    "label", vector_to_array("rawPrediction")[1].alias("score"))
-                auc = ev.roc_auc(scored, "label", "score").collect()[0]["auc"]
-                scores.setdefault((o, u), []).append(auc)
+            F.col(LABEL).cast("double").alias("label"), "features").cache()
+        neighbours = MinorityNeighbours(train, SMOTE_COLUMNS)
+        over = {o: materialize(neighbours.oversampled(o, seed=fold), "smote")
+                for o in sorted({o for o, _ in valid})}
+
+        def probe(pair, over=over, test=test, fold=fold):
+            o, u = pair
+            sample = smp.undersample(over[o], ratio=u, seed=fold)
+            rows = assemble.transform(sample).select(
+                F.col(LABEL).cast("double").alias("label"), "features")
+            model = LinearSVC(maxIter=100, regParam=0.0).fit(rows)
+            scored = model.transform(test).select(
+                "label", vector_to_array("rawPrediction")[1].alias("score"))
+            return pair, ev.roc_auc(scored, "label", "score").collect()[0]["auc"]
+
+        with ThreadPoolExecutor(max_workers=len(valid)) as pool:
+            for pair, auc in pool.map(probe, valid):
+                scores.setdefault(pair, []).append(auc)
     out = []
     for o, u in RESAMPLING_PAIRS:
         if u < o:
