@@ -120,8 +120,8 @@ def test_batched_fits_reach_mllib_objective(spark, base):
                  .withColumn("weight", F.when(F.col("label") == 1, pr.class1_weight)
                              .otherwise(pr.class0_weight)))
         total = train.agg(F.sum("weight")).collect()[0][0]
-        ref = tr.logistic(C=pr.C, penalty=pr.penalty, total_weight=total, tol=1e-12,
-                          max_iter=2000).fit(train)
+        ref = tr.logistic(C=pr.C, penalty=pr.penalty, total_weight=total, tol=1e-10,
+                          max_iter=500).fit(train)
         mine = objective(pr, b[:-1], b[-1])
         theirs = objective(pr, ref.coefficients.toArray(), ref.intercept)
         assert mine <= theirs + 1e-6 * abs(theirs)

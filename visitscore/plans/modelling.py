@@ -722,9 +722,10 @@ def resampling_search_job(spark: SparkSession, base: str, folds: int = 5) -> Dat
         def probe(pair, over=over, test=test, fold=fold):
             o, u = pair
             sample = smp.undersample(over[o], ratio=u, seed=fold)
-            rows = assemble.transform(sample).select(
-                F.col(LABEL).cast("double").alias("label"), "features")
-            model = LinearSVC(maxIter=100, regParam=0.0).fit(rows)
+            rows = materialize(assemble.transform(sample).select(
+                F.col(LABEL).cast("double").alias("label"), "features"), "probe-rows")
+            # A short linear probe: the search compares resampling settings, not models.
+            model = LinearSVC(maxIter=30, regParam=0.0).fit(rows)
             scored = model.transform(test).select(
                 "label", vector_to_array("rawPrediction")[1].alias("score"))
             return pair, ev.roc_auc(scored, "label", "score").collect()[0]["auc"]
