@@ -109,6 +109,13 @@ def test_label_correlation_and_matrix(snap, pdf):
     sym = {(r.x, r.y): r.r for r in mat}
     for (a, b), v in sym.items():
         assert _close(v, sym[(b, a)]) if v is not None else sym[(b, a)] is None
+        both = pdf[[a, b]].dropna().astype(float) if a != b else pdf[[a]].dropna().astype(float)
+        xa = both[a].to_numpy()
+        xb = both[b].to_numpy() if a != b else xa
+        if len(xa) < 2 or xa.std() == 0 or xb.std() == 0:
+            assert v is None
+        else:
+            assert _close(v, float(np.corrcoef(xa, xb)[0, 1]), 1e-7)
     del y
 
 

@@ -287,16 +287,60 @@ def label_correlation(df: DataFrame, label: str = LABEL) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def pairwise_moments(df: DataFrame, columns: list[str]) -> dict[str, np.ndarray]:
+    """Pairwise-complete counts and sums for every column pair, in one pass.
+
+    Each partition turns its rows into p x p matrices (rows where both columns
+    are present: count, sums, sums of squares and cross-products, of values
+    shifted by the column means for precision); the partials are tree-reduced.
+    """
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).collect()[0]
+    shift = np.array([means[c] if means[c] is not None else 0.0 for c in columns])
+    p = len(columns)
+    cells = F.array(*[F.col(c).cast("double") for c in columns]).alias("x")
+
+    def partial(batches):
+        import pandas as pd
+
+        acc = np.zeros((5, p, p))
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.array([np.array(v, dtype=float) for v in b["x"]]).reshape(len(b), p)
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            x0 = np.where(present, x - shift[None, :], 0.0)
+            acc[0] += m.T @ m
+            acc[1] += x0.T @ m
+            acc[2] += (x0 ** 2).T @ m
+            acc[3] += x0.T @ x0
+        yield pd.DataFrame({"acc": [acc.tobytes()]})
+
+    total = (df.select(cells).mapInPandas(partial, "acc binary").rdd
+             .map(lambda r: np.frombuffer(r.acc)).treeReduce(lambda a, b: a + b, depth=2))
+    acc = np.array(total).reshape(5, p, p)
+    return {"n": acc[0], "sx": acc[1], "sxx": acc[2], "sxy": acc[3]}
+
+
 def correlation_matrix(df: DataFrame) -> DataFrame:
+    """All ordered pairs of numeric columns, Pearson r over rows where both are present."""
     num, _ = roles(df)
-    pairs = [(a, b) for i, a in enumerate(num) for b in num[i:]]
-    row = df.agg(*[_pair_corr(F.col(a), F.col(b)).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        structs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"r{i}").alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(f"r{i}").alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    mom = pairwise_moments(df, num)
+    n, sx, sxx, sxy = mom["n"], mom["sx"], mom["sxx"], mom["sxy"]
+    rows = []
+    for i, a in enumerate(num):
+        for j, b in enumerate(num):
+            k = n[i, j]
+            r = None
+            if k >= 2:
+                # sx[i, j]: sum of column i over rows where j is present too.
+                cov = sxy[i, j] - sx[i, j] * sx[j, i] / k
+                vx = sxx[i, j] - sx[i, j] ** 2 / k
+                vy = sxx[j, i] - sx[j, i] ** 2 / k
+                if vx > 1e-12 * abs(sxx[i, j]) and vy > 1e-12 * abs(sxx[j, i]):
+                    r = float(max(-1.0, min(1.0, cov / math.sqrt(vx * vy))))
+            rows.append((a, b, r))
+    return df.sparkSession.createDataFrame(rows, "x string, y string, r double")
 
 
 VIF_EXCLUDED = (LABEL, "last_visitId", "latest_visit_id", "visitId_threshold", "earliest_visit_id")
