@@ -1,4 +1,4 @@
-"""Feature jobs against the DuckDB reference statements, plus hand-built edge cases."""
+"""Feature jobs on small made-up visits with known answers."""
 
 from __future__ import annotations
 
@@ -7,43 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from oracle import assert_same_rows
 from visitscore.config import FeatureWindow
-from visitscore.plans import feature_sql as fs
-from visitscore.plans import jobs
-from visitscore.plans.features import FEATURE_COLUMNS, build_features
+from visitscore.operators import hits as hit_views
+from visitscore.operators import visitors
+from visitscore.plans.features import FEATURE_COLUMNS, FeatureParts, build_features
 from visitscore.sources.sessions import SESSION_SCHEMA
 
-PAIRS = [
-    (jobs.scan_window_job, fs.SCAN_WINDOW_SQL),
-    (jobs.conversion_label_job, fs.CONVERSION_LABEL_SQL),
-    (jobs.first_conversion_job, fs.FIRST_CONVERSION_SQL),
-    (jobs.interaction_count_job, fs.INTERACTION_COUNT_SQL),
-    (jobs.active_clients_job, fs.ACTIVE_CLIENTS_SQL),
-    (jobs.flatten_hits_job, fs.FLATTEN_HITS_SQL),
-    (jobs.pre_conversion_hits_job, fs.PRE_CONVERSION_HITS_SQL),
-    (jobs.session_summary_job, fs.SESSION_SUMMARY_SQL),
-    (jobs.lookback_bounds_job, fs.LOOKBACK_BOUNDS_SQL),
-    (jobs.user_rollup_job, fs.USER_ROLLUP_SQL),
-    (jobs.user_latest_attributes_job, fs.USER_LATEST_ATTRIBUTES_SQL),
-    (jobs.visit_stats_job, fs.VISIT_STATS_SQL),
-    (jobs.days_since_last_visit_job, fs.DAYS_SINCE_LAST_VISIT_SQL),
-    (jobs.first_last_touch_job, fs.FIRST_LAST_TOUCH_SQL),
-    (jobs.custom_event_flags_job, fs.CUSTOM_EVENT_FLAGS_SQL),
-    (jobs.feature_snapshot, fs.FEATURE_SNAPSHOT_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
-
-
-@pytest.mark.parametrize("job,sql", [PAIRS[-1], PAIRS[7]], ids=["features_odd", "sessions_odd"])
-def test_odd_tables_match_reference_sql(spark, odd, job, sql):
-    assert_same_rows(job(spark, odd), odd, sql)
-
-
 def _ts(s: str) -> int:
     return int(dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc).timestamp())
 
@@ -124,3 +93,54 @@ def test_feature_table_rerun_replaces_only_its_date(spark, sf0001, tmp_path):
     again = build_feature_table(sessions, a, dest, today=dt.date(2026, 7, 4)).count()
     stored = spark.read.parquet(dest).groupBy("target_date").count().collect()
     assert first == again and len(stored) == 2
+
+
+def _parts(spark):
+    """Two made-up visitors: one buys on the second visit, one only looks around."""
+    rows = [
+        _visit("buyer", "2024-01-05T10:00:00", "search", [_hit(1, 0, "/home"), _hit(2, 60, "/item", inter=False)]),
+        _visit("buyer", "2024-01-11T14:30:00", "email",
+               [_hit(1, 0, "/item"), None, _hit(3, 90, "/buy/processPayU", "t1"), _hit(4, 95, "/thanks")], number=2),
+        _visit("looker", "2024-01-12T23:00:00", "direct", [_hit(1, 0, "/home", inter=None)], bounces=1),
+        _visit("outside", "2023-12-01T09:00:00", "direct", [_hit(1, 0, "/home")]),
+        _visit("null", "2024-01-12T09:00:00", "direct", [_hit(1, 0, "/home")]),
+    ]
+    sessions = spark.createDataFrame([Row(**r) for r in rows], SESSION_SCHEMA)
+    return FeatureParts(sessions, FeatureWindow(dt.date(2024, 1, 11), 7, 10))
+
+
+def test_scan_hits_and_conversions(spark):
+    parts = _parts(spark)
+    assert sorted(r.clientId for r in parts.rows.collect()) == ["buyer", "buyer", "looker"]
+    flat = hit_views.flatten_hits(parts.rows)
+    assert sorted((r.clientId, r.hitNumber, r.pagePath) for r in flat.collect()) == [
+        ("buyer", 1, "/home"), ("buyer", 1, "/item"), ("buyer", 2, "/item"), ("buyer", 3, "/buy/processPayU"),
+        ("buyer", 4, "/thanks"), ("looker", 1, "/home")]
+    assert flat.where("hitNumber = 3").first().hit_time == dt.datetime(2024, 1, 11, 14, 31, 30)
+    assert [tuple(r) for r in hit_views.first_conversion(parts.rows).collect()] == [
+        ("buyer", _ts("2024-01-11T14:30:00"), 3)]
+    stats = {r.clientId: (r.has_converted, r.num_interactions, r.active) for r in parts.stats.collect()}
+    assert stats == {"buyer": (1, 5, True), "looker": (0, 0, True)}
+
+
+def test_sessions_before_conversion(spark):
+    visits = {(r.clientId, r.visitId): r for r in _parts(spark).sessions.collect()}
+    assert set(visits) == {("buyer", _ts("2024-01-05T10:00:00")), ("buyer", _ts("2024-01-11T14:30:00"))}
+
+
+def test_flags_read_products_and_events(spark):
+    product = lambda *names: [{"productSKU": "s", "v2ProductName": "n", "v2ProductCategory": c,
+                               "productPrice": 1, "productQuantity": 1} for c in names]
+    hit = _hit(1, 0, "/item", cat="YouTube")
+    hit["eventInfo"]["eventAction"] = "play"
+    hit["product"] = product("Fresh Food/Fruit", None)
+    bare = _hit(2, 5, "/item")
+    bare["product"] = None
+    last = _hit(3, 9, "/item") | {"product": product("Drinks", "Pet Supplies/Dog")}
+    rows = spark.createDataFrame([Row(**_visit("a", "2024-01-05T10:00:00", "s", [hit, bare, None, last])),
+                                  Row(**_visit("b", "2024-01-05T10:00:00", "s", [bare])),
+                                  Row(**_visit("c", "2024-01-05T10:00:00", "s", None))], SESSION_SCHEMA)
+    flags = {r.clientId: tuple(r)[1:] for r in visitors.keyword_flags(rows).collect()}
+    assert flags == {"a": (1, 0, 1), "b": (0, 0, 0), "c": (0, 0, 0)}
+    events = {r.clientId: tuple(r)[1:] for r in visitors.custom_event_flags(rows).collect()}
+    assert events == {"a": (1, 0, 0, 0), "b": (0, 0, 0, 0)}

@@ -125,3 +125,22 @@ def test_batched_fits_reach_mllib_objective(spark, base):
         mine = objective(pr, b[:-1], b[-1])
         theirs = objective(pr, ref.coefficients.toArray(), ref.intercept)
         assert mine <= theirs + 1e-6 * abs(theirs)
+
+
+def test_saved_versions_stay_readable(spark, sf001):
+    """A reader of one version is not disturbed by later saves, and gets the newest one next time."""
+    import datetime as dt
+
+    from visitscore.config import FeatureWindow
+    from visitscore.plans import jobs
+
+    f = jobs.training_snapshot(spark, sf001)
+    model, _ = modelling.fit_propensity(f)
+    window = FeatureWindow(dt.date(2020, 1, 1), 1, 1)
+    name = modelling.register_model(spark, model, window, suffix="a", current=False)
+    first = modelling.load_model(spark, name)
+    expected = {r.clientId: r.probability for r in modelling.probabilities(first, f).collect()}
+    modelling.register_model(spark, model, window, suffix="a", current=False)
+    assert {r.clientId: r.probability for r in modelling.probabilities(first, f).collect()} == expected
+    rows = modelling.read_index(spark).where(F.col("model_name") == name).collect()
+    assert len(rows) == 1 and not rows[0].is_current

@@ -125,3 +125,22 @@ def test_random_split_is_stable(snap, pdf):
     assert abs(t - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
     c = sampling.train_test_split(snap, 0.2, 1).select("clientId", "split")
     assert a.exceptAll(c).count() > 0
+
+
+def test_one_vector_per_row_with_many_levels(spark):
+    df = (spark.range(150_000).selectExpr("string(id) as clientId", "concat('s', id) as source", "id % 2 = 0 as odd",
+                                          "id as hits").unionByName(spark.createDataFrame(
+                                              [("x", None, None, 7)], "clientId string, source string, odd boolean, hits long")))
+    model, report = prep.fit_one_hot(df, ["source", "odd"])
+    assert report.count() == 150_002 and len(model.kept()) == 150_000
+    rows = {r.clientId: r.features for r in
+            model.transform(df, ["hits"]).where("clientId in ('0', '1', '4', 'x')").select("clientId", "features").collect()}
+    place = {name: i + 1 for i, name in enumerate(model.names())}
+    nonzero = {k: dict(zip(v.indices.tolist(), v.values.tolist())) for k, v in rows.items()}
+    assert nonzero == {"0": {place["odd_true"]: 1.0}, "1": {0: 1.0, place["source_s1"]: 1.0},
+                       "4": {0: 4.0, place["source_s4"]: 1.0, place["odd_true"]: 1.0}, "x": {0: 7.0}}
+
+
+def test_label_codes_follow_the_sorted_values(spark):
+    df = spark.createDataFrame([("a", 7), ("b", -1), ("c", None), ("d", 7)], "clientId string, has_converted int")
+    assert sorted(map(tuple, prep.encode_label(df).collect())) == [("a", 1), ("b", 0), ("d", 1)]

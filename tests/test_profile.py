@@ -200,3 +200,13 @@ def test_exact_quantiles_on_odd_values(spark):
     for r in got:
         x = data[r.column_name].dropna().to_numpy()
         assert _close(r.value, float(np.quantile(x, r.p)), 1e-9)
+
+
+def test_null_groups_and_empty_columns_are_reported(spark):
+    rows = [("1", "a", None, 1), ("2", None, None, 0), ("3", None, None, 1), ("4", "a", None, None)]
+    df = spark.createDataFrame(rows, "clientId string, channel string, nothing string, has_converted int")
+    groups = {(r.value, r.has_converted): (r["count"], r.share)
+              for r in prof.label_distribution_by_group(df, ["channel"]).collect()}
+    assert groups == {("a", 1): (1, 0.5), ("a", None): (1, 0.5), (None, 0): (1, 0.5), (None, 1): (1, 0.5)}
+    distinct = {r.column_name: r.distinct for r in prof.cardinality(df).collect()}
+    assert distinct == {"clientId": 4, "channel": 1, "nothing": 0, "has_converted": 2}

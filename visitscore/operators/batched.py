@@ -111,8 +111,7 @@ def _l1_model_step(beta, grad, hess, sweeps=50, tol=1e-9):
     return z - beta
 
 
-def fit_many(rows: DataFrame, problems: list[Problem], max_passes: int = 60,
-             tol: float = 1e-10) -> np.ndarray:
+def fit_many(rows: DataFrame, problems: list[Problem], tol: float = 1e-10) -> np.ndarray:
     """Optimal weights (coefficients, then intercept) for every problem, shape K x (p+1).
 
     ``rows`` holds ``features`` (vector), ``label`` (0/1) and ``fold`` (int).
@@ -132,7 +131,7 @@ def fit_many(rows: DataFrame, problems: list[Problem], max_passes: int = 60,
     pen[-1] = 0.0
     ridge = 1e-10 * np.eye(p + 1)
     direction = np.zeros_like(beta)
-    for _ in range(max_passes):
+    while True:
         fresh = active & (step >= 1.0)
         l2 = fresh & ~l1
         if l2.any():

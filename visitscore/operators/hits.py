@@ -28,7 +28,10 @@ HIT_LEAVES = {
 
 
 def hit_structs(*fields: str) -> Column:
-    """Array of structs holding only ``fields`` of each hit (NULL when no hits)."""
+    """Array of structs holding only ``fields`` of each hit (NULL when no hits).
+
+    A NULL hit becomes a struct of NULLs.
+    """
     return F.arrays_zip(*[F.col(HIT_LEAVES[f]).alias(f) for f in fields])
 
 
@@ -56,7 +59,10 @@ def flatten_hits(rows: DataFrame) -> DataFrame:
                        "eventCategory", "eventAction", "transactionId")
     return (rows
             .select("clientId", "visitId", "date", "channelGrouping", "visitStartTime",
-                    F.inline(hits))
+                    F.transform("hits", lambda hit: hit.isNotNull()).alias("_exists"),
+                    hits.alias("_hits"))
+            .select("clientId", "visitId", "date", "channelGrouping", "visitStartTime",
+                    F.inline(F.filter("_hits", lambda hit, i: F.get("_exists", i))))
             .select("clientId", "visitId", "date", "channelGrouping", "hitNumber",
                     hit_time(F.col("visitStartTime"), F.col("time")).alias("hit_time"),
                     F.col("type").alias("hit_type"), "isInteraction", "pagePath",

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,6 @@ from ..functions.quantiles import exact_quantiles, long_values, quantile_table
 from ..functions.ranking import running_totals
 from .profile import NON_FEATURES, missing_report, roles, value_table
 
-MAX_LEVELS = 100_000
-
 
 # ------------------------------------------------------------------ missing values
 
@@ -117,6 +117,37 @@ def fit_class_combiner(df: DataFrame, top: int = 3) -> tuple[ClassCombiner, Data
     return ClassCombiner(keep), report
 
 
+def indicator_vector(df: DataFrame, levels: dict[str, list[str]], output: str,
+                     null_levels: bool = False) -> DataFrame:
+    """Add a sparse vector with one place per level, in the order of ``levels``.
+
+    Values are looked up in one hash table, so the plan does not grow with the
+    number of levels. NULL has a place after each column's levels if ``null_levels``.
+    """
+    def term(c: str) -> Column:
+        text = F.col(c).cast("string")
+        absent = F.lit(f"{c}\x01") if null_levels else F.lit(None)
+        return F.coalesce(F.concat(F.lit(f"{c}\x00"), text), absent)
+
+    vocabulary = [t for c, values in levels.items()
+                  for t in [*(f"{c}\x00{v}" for v in values), *([f"{c}\x01"] if null_levels else [])]]
+    if not vocabulary:
+        return df.withColumn(output, array_to_vector(F.array().cast("array<double>")))
+    found = df.withColumn("_terms", F.array_compact(F.array(*[term(c) for c in levels])))
+    return (CountVectorizerModel.from_vocabulary(vocabulary, "_terms", output)
+            .transform(found).drop("_terms"))
+
+
+def joined_vector(df: DataFrame, numbers: list[Column], indicators: str, output: str,
+                  places: int) -> DataFrame:
+    """Add a vector of ``numbers`` followed by the vector column ``indicators``."""
+    sized = df.withColumn("_numbers", array_to_vector(F.array(*numbers).cast("array<double>")))
+    for column, size in (("_numbers", len(numbers)), (indicators, places)):
+        sized = VectorSizeHint(inputCol=column, size=size, handleInvalid="optimistic").transform(sized)
+    return (VectorAssembler(inputCols=["_numbers", indicators], outputCol=output)
+            .transform(sized).drop("_numbers"))
+
+
 @dataclass
 class OneHot:
     """Fitted vocabulary: first sorted level dropped; NULL and unseen values give zeros."""
@@ -133,44 +164,43 @@ class OneHot:
     def names(self) -> list[str]:
         return [f"{c}_{v}" for c, v in self.kept()]
 
-    def indicator_columns(self) -> list[Column]:
-        return [F.when(F.col(c).cast("string") == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-                .alias(f"{c}_{v}") for c, v in self.kept()]
+    def transform(self, df: DataFrame, numeric: list[str] = (), output: str = "features") -> DataFrame:
+        """Add one vector per row: ``numeric`` columns (NULL as NaN), then the kept indicators."""
+        kept = {c: v[1:] if self.drop_first else v for c, v in self.levels.items()}
+        numbers = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in numeric]
+        return joined_vector(indicator_vector(df, kept, "_indicators"), numbers, "_indicators", output,
+                             len(self.kept())).drop("_indicators")
 
 
-def fit_one_hot(df: DataFrame, columns: list[str] | None = None, drop_first: bool = True,
-                max_levels: int = MAX_LEVELS) -> tuple[OneHot, DataFrame]:
+def level_report(df: DataFrame, columns: list[str] | None = None, drop_first: bool = True) -> DataFrame:
+    """Every level of the categorical columns with its rows; the first level gets no indicator."""
+    vt = value_table(df, columns if columns is not None else roles(df)[1]).where("value is not null")
+    first = vt.groupBy("column_name").agg(F.min("value").alias("first"))
+    return vt.join(F.broadcast(first), "column_name").select(
+        "column_name", F.col("value").alias("level"),
+        F.concat_ws("_", "column_name", "value").alias("feature_name"),
+        ((F.col("value") == F.col("first")) & F.lit(drop_first)).alias("dropped_first"),
+        F.col("count").cast("long").alias("rows"))
+
+
+def fit_one_hot(df: DataFrame, columns: list[str] | None = None,
+                drop_first: bool = True) -> tuple[OneHot, DataFrame]:
     """Vocabulary of each categorical column (text, code-point order) and a level report."""
     cat = columns if columns is not None else roles(df)[1]
-    vt = value_table(df, cat).where(F.col("value").isNotNull())
-    n_levels = vt.count()
-    if n_levels > max_levels:
-        raise ValueError(f"{n_levels} categorical levels exceed the vocabulary bound {max_levels}")
+    report = level_report(df, cat, drop_first)
     levels: dict[str, list[str]] = {c: [] for c in cat}
-    counts = {}
-    for r in vt.collect():
-        levels[r.column_name].append(r.value)
-        counts[(r.column_name, r.value)] = r["count"]
-    for c in levels:
-        levels[c].sort()
-    rows = [(c, v, f"{c}_{v}", drop_first and i == 0, int(counts[(c, v)]))
-            for c, vals in levels.items() for i, v in enumerate(vals)]
-    report = df.sparkSession.createDataFrame(
-        rows, "column_name string, level string, feature_name string, dropped_first boolean, "
-              "rows bigint")
+    for r in report.select("column_name", "level").toLocalIterator():
+        levels[r.column_name].append(r.level)
+    for values in levels.values():
+        values.sort()
     return OneHot(levels, drop_first), report
 
 
-def encode_label(df: DataFrame, label: str = LABEL, id_col: str = "clientId",
-                 max_classes: int = 1000) -> DataFrame:
+def encode_label(df: DataFrame, label: str = LABEL, id_col: str = "clientId") -> DataFrame:
     """Codes 0, 1, ... for the distinct non-NULL label values in ascending order."""
-    values = [r[0] for r in df.where(F.col(label).isNotNull()).select(label).distinct()
-              .limit(max_classes + 1).collect()]
-    if len(values) > max_classes:
-        raise ValueError("too many label classes")
-    mapping = F.create_map(*[x for i, v in enumerate(sorted(values)) for x in (F.lit(v), F.lit(i))])
-    return (df.where(F.col(label).isNotNull())
-            .select(id_col, mapping[F.col(label)].cast("int").alias("label_code")))
+    known = df.where(F.col(label).isNotNull()).select(id_col, label)
+    codes = running_totals(known.select(label).distinct(), [], [label], position="_code")
+    return known.join(codes, label).select(id_col, (F.col("_code") - 1).cast("int").alias("label_code"))
 
 
 def nullify_sentinels(df: DataFrame, sentinel: str = "(not set)") -> DataFrame:
@@ -284,12 +314,12 @@ class KMeansBins:
         return df.withColumns({c: self.column(c) for c in self.centres})
 
 
-def fit_kmeans_bins(df: DataFrame, bins: dict[str, int], max_iter: int = 300) -> KMeansBins:
+def fit_kmeans_bins(df: DataFrame, bins: dict[str, int]) -> KMeansBins:
     """Lloyd steps on per-value counts, started at the midpoints of equal-width bins.
 
     Each step is one aggregation over the distinct ``(column, value)`` table,
     which is persisted once; centres travel as literals. An empty cluster
-    keeps its centre; iteration stops when no centre moves.
+    keeps its centre; iteration stops when no centre moves by more than rounding.
     """
     from ..sources.tables import materialize
 
@@ -307,7 +337,7 @@ def fit_kmeans_bins(df: DataFrame, bins: dict[str, int], max_iter: int = 300) ->
         k = bins[c]
         w = (hi - lo) / k
         centres[c] = [lo + (i + 0.5) * w for i in range(k)]
-    for _ in range(max_iter):
+    while True:
         arr = F.lit(None).cast("array<double>")
         for c, cs in centres.items():
             arr = F.when(F.col("column_name") == c, F.array(*[F.lit(float(v)) for v in cs])).otherwise(arr)
@@ -324,9 +354,11 @@ def fit_kmeans_bins(df: DataFrame, bins: dict[str, int], max_iter: int = 300) ->
         new = {c: list(cs) for c, cs in centres.items()}
         for r in step:
             new[r.column_name][r.idx] = float(r.m)
-        if new == centres:
-            break
+        moved = any(abs(a - b) > 1e-12 * max(abs(a), abs(b))
+                    for c in centres for a, b in zip(new[c], centres[c]))
         centres = new
+        if not moved:
+            break
     return KMeansBins({c: sorted(cs) for c, cs in centres.items()},
                       {c: rng[c][0] for c in centres}, {c: rng[c][1] for c in centres})
 

@@ -101,9 +101,11 @@ def duplicate_value_counts(df: DataFrame) -> DataFrame:
 
 
 def cardinality(df: DataFrame, small: int = 50) -> DataFrame:
-    num, cat = roles(df)
-    vt = value_table(df, num + cat).where(F.col("value").isNotNull())
-    distinct = vt.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+    """Distinct non-NULL values of every column; text columns with few of them list them."""
+    _, cat = roles(df)
+    vt = value_table(df, df.columns)
+    distinct = vt.groupBy("column_name").agg(F.count("value").alias("distinct"))
+    vt = vt.where(F.col("value").isNotNull())
     small_cols = (distinct.where(F.col("column_name").isin(cat) & (F.col("distinct") < small))
                   .select("column_name"))
     listed = (vt.join(F.broadcast(small_cols), "column_name")
@@ -222,8 +224,9 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
 def label_distribution_by_group(df: DataFrame, columns: list[str], label: str = LABEL) -> DataFrame:
     long = text_long(df, columns, [label])
     counts = long.groupBy("column_name", "value", label).agg(F.count(F.lit(1)).alias("count"))
-    totals = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("total"))
-    return (counts.join(totals, ["column_name", "value"])
+    # A window, unlike a join, keeps the group of the NULL value.
+    group = Window.partitionBy("column_name", "value")
+    return (counts.withColumn("total", F.sum("count").over(group))
             .select("column_name", "value", F.col(label).cast("int").alias(label),
                     F.col("count").cast("long"), (F.col("count") / F.col("total")).alias("share")))
 

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import (CATEGORICAL_INPUTS, LABEL, MIN_MAX_SCALED, RAW_INPUTS, STANDARD_SCALED)
-
-MAX_LEVELS = 100_000
+from .prep import indicator_vector, joined_vector
 
 
 @dataclass
@@ -74,42 +73,39 @@ class FittedDesign(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return json.loads(self.getOrDefault(self.design))
 
     def feature_names(self) -> list[str]:
-        return [name for name, _ in self._columns()]
+        d = self.constants()
+        return [*self._numbers(), *(f"{c}_{v}" for c, values in self._kept().items()
+                                    for v in [*values, *([NULL_LEVEL] if d["null_level"] else [])])]
+
+    def _kept(self) -> dict[str, list[str]]:
+        d = self.constants()
+        return {c: d["levels"][c][1:] if d["drop_first"] else d["levels"][c] for c in d["categorical"]}
 
-    def _columns(self) -> list[tuple[str, Column]]:
+    def _numbers(self) -> dict[str, Column]:
         d = self.constants()
-        out = []
+        out = {}
         for c in d["standard"]:
             m, s = d["mean"][c], d["std"][c]
             x = F.coalesce(F.col(c).cast("double"), F.lit(m))
-            out.append((c, F.lit(0.0) if not s else (x - F.lit(m)) / F.lit(s)))
+            out[c] = F.lit(0.0) if not s else (x - F.lit(m)) / F.lit(s)
         for c in d["minmax"]:
             m, lo, hi = d["mean"][c], d["lo"][c], d["hi"][c]
             x = F.coalesce(F.col(c).cast("double"), F.lit(m))
             scaled = F.lit(0.0) if hi == lo else (x - F.lit(lo)) / F.lit(hi - lo)
-            out.append((c, F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))))
+            out[c] = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
         for c in d["raw"]:
-            out.append((c, F.coalesce(F.col(c).cast("double"), F.lit(d["mean"][c]))))
-        for c in d["categorical"]:
-            levels = d["levels"][c]
-            kept = levels[1:] if d["drop_first"] else levels
-            text = F.col(c).cast("string")
-            for v in kept:
-                out.append((f"{c}_{v}", F.when(text == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))))
-            if d["null_level"]:
-                out.append((f"{c}_{NULL_LEVEL}", F.when(text.isNull(), F.lit(1.0))
-                            .otherwise(F.lit(0.0))))
+            out[c] = F.coalesce(F.col(c).cast("double"), F.lit(d["mean"][c]))
         return out
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import array_to_vector
-
-        cols = self._columns()
-        return dataset.select("*", array_to_vector(F.array(*[e for _, e in cols]))
-                              .alias("features"))
+        numbers, null_levels = self._numbers(), self.constants()["null_level"]
+        places = len(self.feature_names()) - len(numbers)
+        coded = indicator_vector(dataset, self._kept(), "_indicators", null_levels)
+        return joined_vector(coded, list(numbers.values()), "_indicators", "features", places
+                             ).drop("_indicators")
 
 
-def fit_design(train: DataFrame, spec: DesignSpec, max_levels: int = MAX_LEVELS) -> FittedDesign:
+def fit_design(train: DataFrame, spec: DesignSpec) -> FittedDesign:
     """Fit means (imputation), deviations of imputed values, ranges and vocabularies."""
     numeric = spec.standard + spec.minmax + spec.raw
     aggs = [F.count(F.lit(1)).alias("__n")]
@@ -134,11 +130,8 @@ def fit_design(train: DataFrame, spec: DesignSpec, max_levels: int = MAX_LEVELS)
     if spec.categorical:
         cells = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
                           for c in spec.categorical])
-        vocab = (train.select(F.inline(cells)).where(F.col("v").isNotNull()).distinct()
-                 .limit(max_levels + 1).collect())
-        if len(vocab) > max_levels:
-            raise ValueError(f"more than {max_levels} category levels")
-        for r in vocab:
+        vocab = train.select(F.inline(cells)).where(F.col("v").isNotNull()).distinct()
+        for r in vocab.toLocalIterator():
             levels[r.k].append(r.v)
         for c in levels:
             levels[c].sort()
@@ -173,7 +166,7 @@ def reg_param(C: float | None, total_weight: float) -> float:
 
 
 def logistic(C: float | None = 1.0, penalty: str = "l2", weighted: bool = True,
-             max_iter: int = 200, tol: float = 1e-9, total_weight: float = 1.0,
+             max_iter: int = 10_000, tol: float = 1e-9, total_weight: float = 1.0,
              intercept: bool = True) -> LogisticRegression:
     est = LogisticRegression(
         featuresCol="features", labelCol="label",
@@ -219,7 +212,7 @@ def prepare(train: DataFrame, spec: DesignSpec, label: str = LABEL,
 
 
 def fit_logistic_model(prep: Prepared, C: float | None = 1.0, penalty: str = "l2",
-                       max_iter: int = 200, intercept: bool = True, tol: float = 1e-9,
+                       max_iter: int = 10_000, intercept: bool = True, tol: float = 1e-9,
                        weighted: bool = True):
     total = prep.total_weight if weighted else prep.rows.count()
     est = logistic(C, penalty, weighted, max_iter, tol, total, intercept)

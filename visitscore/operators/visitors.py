@@ -104,8 +104,9 @@ def keyword_flags(rows: DataFrame, tags: dict[str, str] | None = None) -> DataFr
     if tags is None:
         tags = {"fresh_food": "Fresh Food", "breakfast": "Breakfast",
                 "pet_supplies": "Pet Supplies"}
-    categories = F.flatten(F.filter(F.col("hits.product.v2ProductCategory"),
-                                    lambda a: a.isNotNull()))
+    # Products are an array per hit, so their fields are read hit by hit.
+    products = F.filter(F.col("hits.product"), lambda hit: hit.isNotNull())
+    categories = F.flatten(F.transform(products, lambda hit: hit["v2ProductCategory"]))
     aggs = [F.max(_any_hit(categories, _contains(tag))).alias(name) for name, tag in tags.items()]
     return rows.groupBy("clientId").agg(*aggs)
 

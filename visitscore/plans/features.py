@@ -53,7 +53,10 @@ class FeatureParts:
         self.scan = scan_window(sessions, window)
         self.rows = valid_clients(self.scan)
         self.stats = vis.visitor_scan_stats(self.rows, window.target_shard)
-        self.hot = hot_keys(self.rows, "clientId", self.policy)
+
+    @cached_property
+    def hot(self) -> DataFrame:
+        return hot_keys(self.rows, "clientId", self.policy)
 
     @cached_property
     def sessions(self) -> DataFrame:

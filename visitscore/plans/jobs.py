@@ -391,7 +391,7 @@ def drop_high_vif_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def one_hot_job(spark: SparkSession, base: str) -> DataFrame:
-    return prep.fit_one_hot(_f(spark, base))[1]
+    return prep.level_report(_f(spark, base))
 
 
 def hash_features_job(spark: SparkSession, base: str) -> DataFrame:

@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import AUDIENCE_THRESHOLD, LABEL, SCORING_THRESHOLD, FeatureWindow
@@ -38,42 +40,53 @@ def model_name(window: FeatureWindow, suffix: str = "v1") -> str:
     return f"propensity_{window.first_shard}_{window.last_shard}_{suffix}"
 
 
-def model_path(spark: SparkSession, name: str) -> str:
-    return f"{warehouse_dir(spark)}/models/{name}"
+INDEX_SCHEMA = ("model_name string, train_start date, train_end date, is_current boolean, "
+                "saved_at timestamp, path string")
 
 
-INDEX_SCHEMA = "model_name string, train_start date, train_end date, is_current boolean, saved_at timestamp"
+def read_versions(spark: SparkSession) -> DataFrame:
+    """One row per save, oldest versions included; ``is_current`` as it was saved."""
+    try:
+        return spark.read.schema(INDEX_SCHEMA).parquet(table_path(spark, "model_index"))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], INDEX_SCHEMA)
 
 
 def read_index(spark: SparkSession) -> DataFrame:
-    path = table_path(spark, "model_index")
-    try:
-        return spark.read.schema(INDEX_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], INDEX_SCHEMA)
+    """The newest version of every model; the one saved last as current is current."""
+    newest = Window.partitionBy("model_name").orderBy(F.col("saved_at").desc(), "path")
+    versions = read_versions(spark)
+    serving = versions.where("is_current").agg(F.max("saved_at").alias("_serving"))
+    return (versions.withColumn("_n", F.row_number().over(newest)).where("_n = 1")
+            .join(F.broadcast(serving), how="left")
+            .withColumn("is_current", F.col("is_current") & (F.col("saved_at") == F.col("_serving")))
+            .drop("_n", "_serving"))
 
 
 def register_model(spark: SparkSession, model: PipelineModel, window: FeatureWindow,
                    suffix: str = "v1", current: bool = True) -> str:
-    """Save (replacing a model of the same name) and record it in the model index."""
+    """Save a new version under a path of its own, then add it to the model index.
+
+    Readers find a version only once it is complete, and versions that they are
+    reading stay as they are.
+    """
     name = model_name(window, suffix)
-    model.write().overwrite().save(model_path(spark, name))
-    old = [r for r in read_index(spark).collect() if r.model_name != name]
+    path = f"{warehouse_dir(spark)}/models/{name}/{uuid.uuid4().hex}"
+    model.save(path)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(r.model_name, r.train_start, r.train_end, bool(r.is_current and not current),
-             r.saved_at) for r in old]
-    rows.append((name, window.scan_start, window.scan_end, current, now))
-    index = spark.createDataFrame(rows, INDEX_SCHEMA)
-    # The index is a handful of rows: write a new copy, then swap it in.
-    tmp = table_path(spark, f"model_index_{now.strftime('%Y%m%d%H%M%S%f')}")
-    index.write.parquet(tmp)
-    spark.read.schema(INDEX_SCHEMA).parquet(tmp).write.mode("overwrite").parquet(
-        table_path(spark, "model_index"))
+    (spark.createDataFrame([(name, window.scan_start, window.scan_end, current, now, path)], INDEX_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(table_path(spark, "model_index")))
     return name
 
 
 def load_model(spark: SparkSession, name: str) -> PipelineModel:
-    return PipelineModel.load(model_path(spark, name))
+    """The newest version of a model."""
+    found = read_index(spark).where(F.col("model_name") == name).first()
+    if found is None:
+        raise ValueError(f"no model named {name}")
+    return PipelineModel.load(found.path)
 
 
 def current_model_name(spark: SparkSession) -> str | None:
@@ -140,8 +153,10 @@ def warm_start_retrain_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def save_load_model_job(spark: SparkSession, base: str) -> DataFrame:
+    """Index of the models saved for serving, after one training and one retraining."""
     warm_start_retrain(spark, base)
-    return read_index(spark)
+    served = read_versions(spark).where("is_current").select("model_name").distinct()
+    return read_index(spark).join(served, "model_name", "left_semi").drop("path")
 
 
 # ------------------------------------------------------------------ scoring and serving
@@ -353,7 +368,7 @@ def log_p_importance_job(spark: SparkSession, base: str) -> DataFrame:
 def select_by_trees_job(spark: SparkSession, base: str, trees: int = 50, seed: int = 0) -> DataFrame:
     prep = analysis_rows(spark, base, weights=None)
     rf = RandomForestClassifier(numTrees=trees, bootstrap=False, featureSubsetStrategy="sqrt",
-                                maxDepth=12, seed=seed, featuresCol="features", labelCol="label")
+                                maxDepth=30, seed=seed, featuresCol="features", labelCol="label")
     model = rf.fit(prep.rows)
     per_tree = np.array([t.featureImportances.toArray() for t in model.trees])
     imp = per_tree.mean(axis=0)
@@ -560,7 +575,7 @@ def grid_search_job(spark: SparkSession, base: str) -> DataFrame:
     ranked = _ranked(results, "f1")
     best = ranked[0]
     model = refit_best(spark, base, best[0], best[1], best[2])
-    model.write().overwrite().save(model_path(spark, "grid_search_best"))
+    register_model(spark, model, jobs.TRAINING_WINDOW, suffix="grid_search_best", current=False)
     rows = [(p, float(C), float(x), float(s["f1"]), i + 1, i == 0)
             for i, (p, C, x, s) in enumerate(ranked)]
     return spark.createDataFrame(rows, "penalty string, C double, class0_weight double, "
@@ -655,12 +670,9 @@ def undersample_job(spark: SparkSession, base: str) -> DataFrame:
 
 def class_weights_job(spark: SparkSession, base: str) -> DataFrame:
     f = jobs.training_snapshot(spark, base)
-    weighted, w = tr.with_class_weights(f)
-    counts = f.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(
-        F.count(F.lit(1)).alias("n_class"))
-    del weighted
-    wmap = F.create_map(*[x for c, v in w.items() for x in (F.lit(c), F.lit(float(v)))])
-    return counts.select(F.col(LABEL).cast("int"), "n_class", wmap[F.col(LABEL)].alias("weight"))
+    weighted, _ = tr.with_class_weights(f)
+    return (weighted.where(F.col(LABEL).isNotNull()).groupBy(F.col(LABEL).cast("int").alias(LABEL))
+            .agg(F.count(F.lit(1)).alias("n_class"), F.max("weight").alias("weight")))
 
 
 # ------------------------------------------------------------------ oversampling
@@ -724,8 +736,7 @@ def resampling_search_job(spark: SparkSession, base: str, folds: int = 5) -> Dat
             sample = smp.undersample(over[o], ratio=u, seed=fold)
             rows = materialize(assemble.transform(sample).select(
                 F.col(LABEL).cast("double").alias("label"), "features"), "probe-rows")
-            # A short linear probe: the search compares resampling settings, not models.
-            model = LinearSVC(maxIter=30, regParam=0.0).fit(rows)
+            model = LinearSVC(maxIter=10_000, regParam=0.0).fit(rows)
             scored = model.transform(test).select(
                 "label", vector_to_array("rawPrediction")[1].alias("score"))
             return pair, ev.roc_auc(scored, "label", "score").collect()[0]["auc"]
