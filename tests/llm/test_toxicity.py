@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from visitscore.llm.toxicity import fit_severity, grade_toxic_texts, score_toxicity, terms
+from visitscore.llm.toxicity import fit_severity, grade_toxic_texts, score_toxicity, telling_terms, terms
 
 
 def made_up_texts(n, seed):
@@ -21,9 +21,14 @@ def made_up_texts(n, seed):
 
 def test_severity_orders_held_out_texts(spark):
     texts, hits = made_up_texts(1500, 1)
-    grade = grade_toxic_texts([terms(t) for t in texts], (hits > 0).astype(int))
+    toxic = (hits > 0).astype(int)
+    bags = [terms(t) for t in texts]
+    grade = grade_toxic_texts(bags, toxic)
     assert set(grade) == {0, 1, 2, 3} and (grade[hits == 0] == 0).all()
-    model = fit_severity(texts, grade)
+    model = fit_severity(bags, grade)
+    sample = spark.createDataFrame([(i, t, int(f)) for i, (t, f) in enumerate(zip(texts, toxic))], "doc_id int, text string, flag int")
+    reduced, flags = telling_terms(sample)
+    assert (flags == toxic).all() and fit_severity(reduced, grade).weights == model.weights
     assert (np.diff(model.thresholds) > 0).all()
     new, new_hits = made_up_texts(400, 2)
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate([*new, None, "", "zorgul " * 60000])],
@@ -37,6 +42,6 @@ def test_severity_orders_held_out_texts(spark):
 
 def test_without_examples(spark):
     docs = spark.createDataFrame([("a b",), (None,)], "text string")
-    for texts, grade in (([], np.array([], int)), (["a b"] * 20, np.zeros(20, int))):
+    for texts, grade in (([], np.array([], int)), ([{b"a", b"b"}] * 20, np.zeros(20, int))):
         assert not any(r["toxic"] for r in score_toxicity(docs, fit_severity(texts, grade)).collect())
     assert score_toxicity(docs.limit(0), fit_severity([], np.array([], int))).count() == 0

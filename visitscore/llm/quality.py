@@ -127,17 +127,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     is replaced.
     """
 
-    @F.pandas_udf("content array<float>, metadata array<float>")
+    @F.pandas_udf("content binary, metadata binary")
     def features(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
         texts = texts_of(text)
-        return pd.DataFrame({"content": list(content_view(texts)),
-                             "metadata": list(metadata_view(texts, source, lang))})
+        return pd.DataFrame({"content": [row.tobytes() for row in content_view(texts)],
+                             "metadata": [row.tobytes() for row in metadata_view(texts, source, lang)]})
 
     sample = (training_rows(docs.select("doc_id", "text", "source", "lang"), labels, "quality", sample_rows)
               .select("doc_id", "_label", features("text", "source", "lang").alias("f"))
               .select("doc_id", "_label", "f.content", "f.metadata").toPandas()
               .sort_values("doc_id"))
-    stack = lambda column, width: np.array(column.tolist(), np.float32).reshape(-1, width)
+    stack = lambda column, width: np.frombuffer(b"".join(column), np.float32).reshape(-1, width)
     model = docs.sparkSession.sparkContext.broadcast(co_train(
         stack(sample["content"], WORD_BINS + 6), stack(sample["metadata"], 2 * NAME_BINS + 4),
         sample["_label"].to_numpy(float)))

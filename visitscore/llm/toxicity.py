@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
 from .text import texts_of, words
 
 SAMPLE_ROWS = 10_000  # labelled documents to fit on
@@ -45,34 +46,35 @@ class SeverityModel:
         return 1 / (1 + np.exp(-np.clip(scores[:, None] - self.thresholds, -30, 30)))
 
 
-def grade_toxic_texts(texts: list[set[bytes]], toxic: np.ndarray, grades: int = GRADES) -> np.ndarray:
-    """Grades 0 to ``grades`` from yes-or-no labels.
+def grade_toxic_texts(bags: list[set[bytes]], toxic: np.ndarray, grades: int = GRADES) -> np.ndarray:
+    """Grades 0 to ``grades`` of texts, given as sets of terms, from yes-or-no labels.
 
     Texts that are not toxic have grade 0. The others rise with the number of
     different marker terms: those at least eight times as frequent in toxic texts.
     """
     bad, all_ = Counter(), Counter()
-    for tokens, flag in zip(texts, toxic):
+    for tokens, flag in zip(bags, toxic):
         all_.update(tokens)
         if flag:
             bad.update(tokens)
     n_bad, n_good = toxic.sum() + 1, len(toxic) - toxic.sum() + 1
     markers = {w for w, n in bad.items() if n >= MIN_DOCUMENTS
                and n / n_bad >= 8 * (all_[w] - n + 1) / n_good}
-    hits = np.array([len(markers & tokens) for tokens in texts], int)
+    hits = np.array([len(markers & tokens) for tokens in bags], int)
     return np.where(toxic > 0, np.clip((hits + 3) // 4, 1, grades), 0)
 
 
-def fit_severity(texts: list[str | None], grade: np.ndarray, grades: int = GRADES,
+def fit_severity(bags: list[set[bytes]], grade: np.ndarray, grades: int = GRADES,
                  penalty: float = 2e-4, tolerance: float = 1e-4) -> SeverityModel:
     """Maximise the penalised likelihood of the grades by gradient steps until it settles.
 
+    ``bags`` holds the terms of each text; terms that tell nothing may be missing.
+
     A grade without examples merges into its neighbour: its two thresholds meet.
     Without rows nothing is toxic.
     """
-    if not len(texts):
+    if not len(bags):
         return SeverityModel({}, np.full(grades, 30.0))
-    bags = [terms(t) for t in texts]
     count, bad = Counter(), Counter()
     for bag, g in zip(bags, grade):
         count.update(bag)
@@ -135,12 +137,29 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text") ->
             .drop("_grade"))
 
 
+def telling_terms(sample: DataFrame) -> tuple[list[set[bytes]], np.ndarray]:
+    """For each row of ``sample`` (``text``, ``flag``) its terms that tell toxic texts from others.
+
+    Most terms are rare or equally common in both, and are counted and dropped on the
+    cluster.
+    """
+    split = F.pandas_udf(lambda texts: pd.Series([sorted(terms(t)) for t in texts_of(texts)]), "array<binary>")
+    usual = sample.agg(F.avg("flag")).first()[0] or 0.0
+    spread = F.sqrt(F.col("n") * usual * (1 - usual))
+    counted = (sample.select("flag", F.explode(split("text")).alias("term")).groupBy("term")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("flag").alias("bad")).where(
+                   (F.col("n") >= MIN_DOCUMENTS) & (F.abs(F.col("bad") - F.col("n") * usual) >= MIN_DEVIATION * spread)))
+    known = sample.sparkSession.sparkContext.broadcast({bytes(r.term) for r in counted.select("term").collect()})
+    keep = F.pandas_udf(lambda texts: pd.Series([sorted(known.value & terms(t)) for t in texts_of(texts)]), "array<binary>")
+    rows = sample.orderBy("doc_id").select("flag", keep("text").alias("terms")).toPandas()
+    return [set(map(bytes, t)) for t in rows["terms"]], rows["flag"].to_numpy(int)
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Expected severity of every document, from a model of at most ``sample_rows`` labelled ones."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = (spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic is not null")
               .orderBy(F.xxhash64("doc_id", F.lit(5)), "toxic").limit(sample_rows).select("doc_id", "toxic"))
-    sample = docs.join(F.broadcast(labels.withColumnRenamed("toxic", "flag")), "doc_id").toPandas().sort_values("doc_id")
-    texts = texts_of(sample["text"])
-    grades = grade_toxic_texts([terms(t) for t in texts], sample["flag"].to_numpy(int))
-    return score_toxicity(docs, fit_severity(texts, grades))
+    sample = materialize(docs.join(F.broadcast(labels.withColumnRenamed("toxic", "flag")), "doc_id"), "labelled")
+    bags, toxic = telling_terms(sample)
+    return score_toxicity(docs, fit_severity(bags, grade_toxic_texts(bags, toxic)))
