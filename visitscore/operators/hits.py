@@ -8,6 +8,8 @@ field of every hit, product lists included.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,15 @@ def is_payment_page(page: Column, pattern: str = PAYMENT_PAGE) -> Column:
     return page.contains(pattern)
 
 
-def row_payment_hit(pattern: str = PAYMENT_PAGE) -> Column:
+def hit_count() -> Column:
+    """Number of hits in a row."""
+    return F.greatest(F.coalesce(F.size(F.col(HIT_LEAVES["hitNumber"])), F.lit(0)), F.lit(0))
+
+
+def row_payment_hit(payment_page: Callable[[Column], Column] = is_payment_page) -> Column:
     """Smallest non-NULL hitNumber of the row's payment-page hits, else NULL."""
     hits = hit_structs("hitNumber", "pagePath")
-    pay = F.filter(hits, lambda h: is_payment_page(h["pagePath"], pattern)
+    pay = F.filter(hits, lambda h: payment_page(h["pagePath"])
                    & h["hitNumber"].isNotNull())
     return F.array_min(F.transform(pay, lambda h: h["hitNumber"]))
 
@@ -69,14 +76,15 @@ def flatten_hits(rows: DataFrame) -> DataFrame:
                     "eventCategory", "eventAction", "transactionId"))
 
 
-def first_conversion(rows: DataFrame, pattern: str = PAYMENT_PAGE) -> DataFrame:
+def first_conversion(rows: DataFrame,
+                     payment_page: Callable[[Column], Column] = is_payment_page) -> DataFrame:
     """Per visitor, the smallest ``(visitId, hitNumber)`` among payment-page hits.
 
     Each row contributes its own smallest payment hit, so the shuffle carries
     one small struct per row and the aggregate combines map-side.
     """
     first = (rows
-             .select("clientId", "visitId", row_payment_hit(pattern).alias("pay_hit"))
+             .select("clientId", "visitId", row_payment_hit(payment_page).alias("pay_hit"))
              .where(F.col("pay_hit").isNotNull())
              .groupBy("clientId")
              .agg(F.min(F.struct(F.col("visitId"), F.col("pay_hit"))).alias("cut")))

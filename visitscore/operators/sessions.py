@@ -1,37 +1,17 @@
 """Visit-level rollups of pre-conversion interaction hits.
 
 Behaviour ends at the visitor's first payment-page hit. Within the visit that
-holds it, only earlier hits count; later visits are dropped. The payment hit
-is found per visit first (payment visits are rare, so that table is small),
-attached to the rows of the same visit, and the hits are rolled up per row
-with array functions before a single ``(clientId, visitId)`` aggregation.
-No step explodes the hit arrays or groups whole visitors into one task.
+holds it, only earlier hits count; later visits are dropped. The visit table has
+done the first part; sessions merge its rows and drop the later visits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import PAYMENT_PAGE
-from .hits import hit_structs, row_payment_hit
 from .skew import join_per_key
-
-# Visit fields rolled up as "smallest non-NULL value over the visit's rows".
-VISIT_ATTRIBUTES = {
-    "channelGrouping": "channelGrouping",
-    "trafficSource_source": "trafficSource.source",
-    "trafficSource_medium": "trafficSource.medium",
-    "trafficSource_keyword": "trafficSource.keyword",
-    "trafficSource_isTrueDirect": "trafficSource.isTrueDirect",
-    "device_browser": "device.browser",
-    "device_operatingSystem": "device.operatingSystem",
-    "device_isMobile": "device.isMobile",
-    "device_deviceCategory": "device.deviceCategory",
-    "geoNetwork_region": "geoNetwork.region",
-    "geoNetwork_latitude": "geoNetwork.latitude",
-    "geoNetwork_longitude": "geoNetwork.longitude",
-}
+from .visits import VISIT_ATTRIBUTES
 
 SESSION_COLUMNS = [
     "clientId", "visitId", "count_hit", "session_time_span", "session_time_span_page",
@@ -40,86 +20,31 @@ SESSION_COLUMNS = [
 ]
 
 
-def visit_payment_hits(rows: DataFrame, pattern: str = PAYMENT_PAGE) -> DataFrame:
-    """Per payment visit ``(clientId, visitId)``, its smallest payment hitNumber."""
-    return (rows
-            .select("clientId", "visitId", row_payment_hit(pattern).alias("pay_hit"))
-            .where(F.col("pay_hit").isNotNull())
-            .groupBy("clientId", "visitId")
-            .agg(F.min("pay_hit").alias("visit_pay_hit")))
-
-
-def _kept_hits(pay_hit: Column) -> Column:
-    """Interaction hits of a row that come before its visit's payment hit."""
-    hits = hit_structs("hitNumber", "time", "isInteraction", "pagePath", "eventCategory")
-    return F.filter(hits, lambda h: h["isInteraction"].eqNullSafe(True)
-                    & (pay_hit.isNull() | F.coalesce(h["hitNumber"] < pay_hit, F.lit(False))))
-
-
-def _row_partials(rows_with_pay: DataFrame) -> DataFrame:
-    """Per row, decomposable summaries of its kept hits."""
-    kept = F.col("kept")
-    start_us = F.col("visitStartTime") * F.lit(1_000_000)
-    times = F.transform(F.filter(kept, lambda h: h["time"].isNotNull()),
-                        lambda h: start_us + h["time"] * F.lit(1000))
-    pages = F.transform(kept, lambda h: h["pagePath"])
-    attrs = [F.col(path).alias(name) for name, path in VISIT_ATTRIBUTES.items()]
-    return (rows_with_pay
-            .select("clientId", "visitId", "visitStartTime",
-                    F.col("totals.newVisits").alias("newVisits"),
-                    F.col("totals.sessionQualityDim").alias("quality"),
-                    *attrs,
-                    _kept_hits(F.col("visit_pay_hit")).alias("kept"))
-            .where(F.size(kept) > 0)
-            .select("clientId", "visitId", "newVisits", "quality", *VISIT_ATTRIBUTES,
-                    F.size(F.filter(kept, lambda h: h["hitNumber"].isNotNull()))
-                    .cast("long").alias("n_numbered"),
-                    F.array_min(times).alias("t_min"),
-                    F.array_max(times).alias("t_max"),
-                    F.array_min(pages).alias("p_min"),
-                    F.array_max(pages).alias("p_max"),
-                    F.exists(kept, lambda h: F.coalesce(h["eventCategory"] == F.lit("youtube"),
-                                                        F.lit(False))).alias("yt")))
-
+def session_summary(visits: DataFrame, hot: list | None = None) -> DataFrame:
+    """One row per visit with pre-conversion interaction hits.
 
-def sessions_from_partials(partials: DataFrame) -> DataFrame:
-    """Combine row partials into one row per ``(clientId, visitId)``."""
-    agg = (partials.groupBy("clientId", "visitId").agg(
+    ``visits`` is the :func:`~visitscore.operators.visits.visit_table`. ``hot`` optionally
+    lists heavy visitor ids for :func:`~visitscore.operators.skew.join_per_key`.
+    """
+    merged = visits.where("kept").groupBy("clientId", "visitId").agg(
         F.sum("n_numbered").alias("count_hit"),
         F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"),
         F.min("p_min").alias("p_min"), F.max("p_max").alias("p_max"),
-        F.max(F.col("yt").cast("int")).alias("youtube"),
+        F.max("youtube").alias("youtube"),
         F.coalesce(F.min("newVisits"), F.lit(0).cast("long")).alias("totals_newVisits"),
         F.max("quality").alias("sessionQualityDim"),
         *[F.min(name).alias(name) for name in VISIT_ATTRIBUTES],
-    ))
+    )
     # Whole elapsed seconds, truncated; the instants are microseconds.
     span = F.expr("(t_max - t_min) div 1000000")
-    multi_page = F.col("p_min") < F.col("p_max")
-    return (agg
-            .withColumn("session_time_span", span)
-            .withColumn("session_time_span_page",
-                        F.when(F.coalesce(multi_page, F.lit(False)), F.col("session_time_span"))
-                        .otherwise(F.lit(0).cast("long")))
-            .withColumn("single_page",
-                        F.when(F.coalesce(multi_page, F.lit(False)), F.lit(0)).otherwise(F.lit(1)))
-            .withColumn("bounce",
-                        F.when(F.col("session_time_span") == 0, F.lit(1)).otherwise(F.lit(0)))
-            .select(*SESSION_COLUMNS))
-
-
-def session_summary(rows: DataFrame, hot: list | None = None,
-                    pattern: str = PAYMENT_PAGE) -> DataFrame:
-    """One row per visit with pre-conversion interaction hits.
-
-    ``rows`` are scan rows with valid visitor ids. ``hot`` optionally lists
-    heavy visitor ids for :func:`~visitscore.operators.skew.join_per_key`.
-    """
-    pay = visit_payment_hits(rows, pattern)
-    rows_with_pay = rows.join(pay, ["clientId", "visitId"], "left")
-    sessions = sessions_from_partials(_row_partials(rows_with_pay))
-    first_pay_visit = pay.groupBy("clientId").agg(F.min("visitId").alias("cut_visit"))
-    return (join_per_key(sessions, first_pay_visit, "clientId", hot=hot, how="left")
+    multi_page = F.coalesce(F.col("p_min") < F.col("p_max"), F.lit(False))
+    sessions = merged.withColumn("session_time_span", span).withColumns({
+        "session_time_span_page": F.when(multi_page, F.col("session_time_span")).otherwise(F.lit(0).cast("long")),
+        "single_page": F.when(multi_page, F.lit(0)).otherwise(F.lit(1)),
+        "bounce": F.when(F.col("session_time_span") == 0, F.lit(1)).otherwise(F.lit(0))})
+    first_payment = (visits.where("visit_pay_hit is not null")
+                     .groupBy("clientId").agg(F.min("visitId").alias("cut_visit")))
+    return (join_per_key(sessions, first_payment, "clientId", hot=hot, how="left")
             .where(F.col("cut_visit").isNull() | (F.col("visitId") <= F.col("cut_visit")))
             .select(*SESSION_COLUMNS))
 

@@ -8,41 +8,38 @@ row per task. Lookups of per-visitor values by visit rows go through
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import half_up_ratio
-from .hits import HIT_LEAVES
+from .hits import hit_count, hit_structs
 from .skew import join_per_key
+from .visits import EventRules, any_hit, product_categories, scan_measures, time_of_day_x100
 
 # --------------------------------------------------------------------------
 # Whole-window aggregates of scan rows (no cutoff, no lookback trim)
 
 
-def _hit_count() -> Column:
-    return F.coalesce(F.size(F.col(HIT_LEAVES["hitNumber"])), F.lit(0))
+def visitor_scan_stats(rows: DataFrame, target_shard: str, rules: EventRules = EventRules()) -> DataFrame:
+    """One pass over raw scan rows giving the aggregates of :func:`visitor_stats`."""
+    return visitor_stats(rows.select("clientId", F.col("date").alias("d_max"), *scan_measures(rules)),
+                         target_shard)
 
 
-def visitor_scan_stats(rows: DataFrame, target_shard: str | None = None) -> DataFrame:
-    """One pass over scan rows giving every whole-window visitor aggregate.
+def visitor_stats(measured: DataFrame, target_shard: str, flags: Iterable[str] = ()) -> DataFrame:
+    """Whole-window aggregates per visitor, from measured rows or the visit table.
 
-    Columns: ``n_rows``; ``has_hit`` (any hit element); ``has_converted``
-    (any hit with a transaction id); ``num_interactions`` (hits with a known
-    interaction flag); ``active`` (any row dated on or after ``target_shard``).
+    Columns: ``has_hit`` (any hit element); ``has_converted`` (any converting hit);
+    ``num_interactions`` (hits with a known interaction flag); ``active`` (any row
+    dated on or after ``target_shard``); and the named 0/1 ``flags``.
     """
-    tid = F.col(HIT_LEAVES["transactionId"])
-    flags = F.col(HIT_LEAVES["isInteraction"])
-    aggs = [
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max(_hit_count() > 0).alias("has_hit"),
-        F.max(F.coalesce(F.exists(tid, lambda t: t.isNotNull()), F.lit(False)).cast("int"))
-        .alias("has_converted"),
-        F.sum(F.coalesce(F.size(F.filter(flags, lambda f: f.isNotNull())), F.lit(0)))
-        .cast("long").alias("num_interactions"),
-    ]
-    if target_shard is not None:
-        aggs.append(F.max(F.col("date") >= F.lit(target_shard)).alias("active"))
-    return rows.groupBy("clientId").agg(*aggs)
+    return measured.groupBy("clientId").agg(
+        F.max("has_hit").alias("has_hit"), F.max("has_converted").alias("has_converted"),
+        F.sum("num_interactions").alias("num_interactions"),
+        F.max(F.col("d_max") >= F.lit(target_shard)).alias("active"),
+        *[F.max(f"flag_{name}").alias(name) for name in flags])
 
 
 def conversion_label(stats: DataFrame) -> DataFrame:
@@ -70,8 +67,6 @@ def custom_event_flags(rows: DataFrame, flags: dict[str, Column] | None = None,
     a label name to the flags it ORs. The defaults mark video plays, payment
     pages and purchases.
     """
-    from .hits import hit_structs
-
     if flags is None:
         flags = {
             "played_video": lambda h: (F.lower(h["eventCategory"]) == "youtube")
@@ -82,8 +77,8 @@ def custom_event_flags(rows: DataFrame, flags: dict[str, Column] | None = None,
         label_of = {"converted_any": ["purchased", "reached_payment"]}
     label_of = label_of or {}
     hits = hit_structs("eventCategory", "eventAction", "pagePath", "transactionId")
-    aggs = [F.max(_any_hit(hits, pred)).alias(name) for name, pred in flags.items()]
-    out = (rows.where(_hit_count() > 0).groupBy("clientId").agg(*aggs))
+    aggs = [F.max(any_hit(hits, pred)).alias(name) for name, pred in flags.items()]
+    out = (rows.where(hit_count() > 0).groupBy("clientId").agg(*aggs))
     for label, parts in label_of.items():
         out = out.withColumn(label, F.greatest(*[F.col(p) for p in parts]))
     return out
@@ -93,21 +88,12 @@ def _contains(tag: str):
     return lambda c: c.contains(tag)
 
 
-def _any_hit(hits: Column, pred) -> Column:
-    """1 if ``pred`` holds for some element of ``hits`` (NULL counts as false), else 0."""
-    return F.coalesce(F.exists(hits, lambda h: F.coalesce(pred(h), F.lit(False))),
-                      F.lit(False)).cast("int")
-
-
 def keyword_flags(rows: DataFrame, tags: dict[str, str] | None = None) -> DataFrame:
     """Per visitor, 0/1 flags for product category tags seen in any hit's products."""
     if tags is None:
         tags = {"fresh_food": "Fresh Food", "breakfast": "Breakfast",
                 "pet_supplies": "Pet Supplies"}
-    # Products are an array per hit, so their fields are read hit by hit.
-    products = F.filter(F.col("hits.product"), lambda hit: hit.isNotNull())
-    categories = F.flatten(F.transform(products, lambda hit: hit["v2ProductCategory"]))
-    aggs = [F.max(_any_hit(categories, _contains(tag))).alias(name) for name, tag in tags.items()]
+    aggs = [F.max(any_hit(product_categories(), _contains(tag))).alias(name) for name, tag in tags.items()]
     return rows.groupBy("clientId").agg(*aggs)
 
 
@@ -204,44 +190,25 @@ def user_sequences(sessions: DataFrame, bounds: DataFrame,
 # Visit statistics over raw rows between the threshold and the last visit
 
 
-def _time_of_day_x100(vst: Column) -> Column:
-    """UTC hour + minute/60 of an epoch-seconds instant, times 100, rounded half up.
-
-    hour*100 + minute*100/60 = (300*hour + 5*minute) / 3, rounded in integers.
-    """
-    sod = F.pmod(vst, F.lit(86400))
-    q = F.floor(sod / 3600) * 300 + F.floor(F.pmod(sod, F.lit(3600)) / 60) * 5
-    return F.floor((q * 2 + 3) / 6).cast("long")
-
-
-def visit_rows(rows: DataFrame) -> DataFrame:
-    """Raw rows pre-aggregated to one row per ``(clientId, visitId)``.
+def whole_visits(visits: DataFrame, sums: Iterable[str] = ()) -> DataFrame:
+    """The visit table with one row per ``(clientId, visitId)``.
 
     ``touch`` is the visit's first row by date, start time, then source,
     medium and keyword (NULL first) and direct flag (false, true, NULL).
     """
-    direct = F.col("trafficSource.isTrueDirect")
-    touch = F.struct(
-        F.col("date"), F.col("visitStartTime"),
-        F.col("trafficSource.source").alias("source"),
-        F.col("trafficSource.medium").alias("medium"),
-        F.col("trafficSource.keyword").alias("keyword"),
-        F.coalesce(direct.cast("int"), F.lit(2)).alias("direct_rank"),
-        direct.alias("isTrueDirect"))
-    return rows.groupBy("clientId", "visitId").agg(
-        F.count("visitNumber").alias("n"),
+    return visits.groupBy("clientId", "visitId").agg(
+        F.sum(F.when(F.col("visitNumber").isNotNull(), F.col("n_rows")).otherwise(0)).alias("n"),
         F.min("visitNumber").alias("vn_min"), F.max("visitNumber").alias("vn_max"),
-        F.min("date").alias("d_min"), F.max("date").alias("d_max"),
-        F.min("visitStartTime").alias("vst_min"), F.max("visitStartTime").alias("vst_max"),
-        F.sum(_time_of_day_x100(F.col("visitStartTime"))).alias("tod_sum"),
-        F.count("visitStartTime").alias("tod_n"),
-        F.count("totals.bounces").alias("bounces"),
-        F.min(touch).alias("touch"),
+        F.min("d_min").alias("d_min"), F.max("d_max").alias("d_max"),
+        F.min("vst_min").alias("vst_min"), F.max("vst_max").alias("vst_max"),
+        F.sum("tod_sum").alias("tod_sum"), F.sum("tod_n").alias("tod_n"),
+        F.sum("bounces").alias("bounces"), F.min("touch").alias("touch"),
+        *[F.sum(f"sum_{name}").alias(f"sum_{name}") for name in sums],
     )
 
 
 def _time_of_day(vst: Column) -> Column:
-    return (_time_of_day_x100(vst) / F.lit(100.0)).cast("double")
+    return (time_of_day_x100(vst) / F.lit(100.0)).cast("double")
 
 
 VISIT_STATS_COLUMNS = [
@@ -251,12 +218,14 @@ VISIT_STATS_COLUMNS = [
 ]
 
 
-def visit_stats(visits: DataFrame, bounds: DataFrame, hot: list | None = None) -> DataFrame:
+def visit_stats(visits: DataFrame, bounds: DataFrame, hot: list | None = None,
+                sums: Iterable[str] = ()) -> DataFrame:
     """Visit frequency, time of day and bounce rate over visits in range.
 
-    ``visits`` is :func:`visit_rows`; ``bounds`` holds ``visitId_threshold``
+    ``visits`` is :func:`whole_visits`; ``bounds`` holds ``visitId_threshold``
     and ``last_visitId`` per visitor. The range is inclusive at both ends.
-    Also returns ``d_max`` and the earliest and latest ``touch`` structs.
+    Also returns ``d_max``, the earliest and latest ``touch`` structs, and the
+    named ``sums`` as ``sum_<name>``, 0 where nothing was to add.
     """
     inrange = (join_per_key(visits, bounds.select("clientId", "visitId_threshold", "last_visitId"),
                             "clientId", hot=hot)
@@ -274,6 +243,7 @@ def visit_stats(visits: DataFrame, bounds: DataFrame, hot: list | None = None) -
         F.count(F.lit(1)).alias("n_visits"),
         F.min_by("touch", "visitId").alias("earliest_touch"),
         F.max_by("touch", "visitId").alias("latest_touch"),
+        *[F.coalesce(F.sum(f"sum_{name}"), F.lit(0).cast("long")).alias(f"sum_{name}") for name in sums],
     )
     days = F.datediff(F.to_date("d_max", "yyyyMMdd"), F.to_date("d_min", "yyyyMMdd")).cast("long")
     avg_tod = F.when(F.col("tod_n") > 0, F.floor(
@@ -286,13 +256,13 @@ def visit_stats(visits: DataFrame, bounds: DataFrame, hot: list | None = None) -
         _time_of_day(F.col("vst_max")).alias("time_latest_visit"),
         avg_tod.alias("avg_visit_time"),
         half_up_ratio(F.col("bounces"), F.col("n_visits"), 2).alias("bounce_rate"),
-        "d_max", "earliest_touch", "latest_touch",
+        "d_max", "earliest_touch", "latest_touch", *[f"sum_{name}" for name in sums],
     )
 
 
-def visit_number_dates(rows: DataFrame) -> DataFrame:
+def visit_number_dates(visits: DataFrame) -> DataFrame:
     """Latest shard date per ``(clientId, visitNumber)``."""
-    return rows.groupBy("clientId", "visitNumber").agg(F.max("date").alias("d_max"))
+    return visits.groupBy("clientId", "visitNumber").agg(F.max("d_max").alias("d_max"))
 
 
 def days_since_last_visit(number_dates: DataFrame, vstats: DataFrame,

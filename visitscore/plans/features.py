@@ -1,12 +1,10 @@
 """Feature snapshot: nested daily sessions -> one row per active visitor.
 
-The plan keys everything on the visitor id. Whole-window aggregates (label,
-interaction count, activity) come from one pass over the scan rows. Visits
-are rolled up from pre-conversion interaction hits, trimmed to the lookback
-before each visitor's last visit, and rolled up again per visitor. Visit
-statistics and touches use raw rows pre-aggregated per visit. All lookups of
-per-visitor values by visit rows split off the heaviest visitors (a bounded
-broadcast) from the shuffle join, so a crawler id does not land in one task.
+Raw rows are read twice: once for payments, once for the visit table, which is
+stored. Label, sessions, lookback, rollups, visit statistics and touches all come
+from that small table. Lookups of per-visitor values by visit rows split off the
+heaviest visitors (a bounded broadcast) from the shuffle join, so a crawler id does
+not land in one task.
 """
 
 from __future__ import annotations
@@ -14,14 +12,16 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import FeatureWindow
 from ..operators import sessions as sess
 from ..operators import visitors as vis
 from ..operators.skew import SkewPolicy, hot_keys
+from ..operators.visits import EventRules, visit_table
 from ..sources.sessions import scan_window, valid_clients
+from ..sources.tables import materialize, overwrite_partitions, read_partition
 
 FEATURE_COLUMNS = [
     "clientId", "channelGrouping", "device_browser", "device_operatingSystem",
@@ -39,28 +39,42 @@ FEATURE_COLUMNS = [
 
 
 class FeatureParts:
-    """The intermediate tables of one feature snapshot, built lazily.
+    """The intermediate tables of one feature snapshot, built on first use.
 
     Each attribute is a DataFrame; the individual feature jobs read the part
     they need, and :meth:`features` joins them into the snapshot.
     """
 
     def __init__(self, sessions: DataFrame, window: FeatureWindow,
-                 policy: SkewPolicy | None = None):
-        spark = sessions.sparkSession
+                 policy: SkewPolicy | None = None, rules: EventRules = EventRules()):
         self.window = window
-        self.policy = policy or SkewPolicy.from_session(spark)
+        self.rules = rules
+        self.policy = policy or SkewPolicy.from_session(sessions.sparkSession)
         self.scan = scan_window(sessions, window)
         self.rows = valid_clients(self.scan)
-        self.stats = vis.visitor_scan_stats(self.rows, window.target_shard)
 
     @cached_property
-    def hot(self) -> DataFrame:
+    def stats(self) -> DataFrame:
+        return vis.visitor_scan_stats(self.rows, self.window.target_shard, self.rules)
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """The stored visit table; all parts below read it instead of the raw rows."""
+        return materialize(visit_table(self.rows, self.rules), "visits")
+
+    @cached_property
+    def hot(self) -> list:
+        """Visitors with so many visits that lookups treat them apart."""
+        return hot_keys(self.visits, "clientId", self.policy)
+
+    @cached_property
+    def hot_in_rows(self) -> list:
+        """Like ``hot``, counted in raw rows, for jobs that join those."""
         return hot_keys(self.rows, "clientId", self.policy)
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return sess.session_summary(self.rows, hot=self.hot)
+        return sess.session_summary(self.visits, hot=self.hot)
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -72,56 +86,55 @@ class FeatureParts:
 
     @cached_property
     def visit_stats(self) -> DataFrame:
-        return vis.visit_stats(vis.visit_rows(self.rows),
+        sums = self.rules.visit_sums
+        return vis.visit_stats(vis.whole_visits(self.visits, sums),
                                self.rollup.select("clientId", "visitId_threshold", "last_visitId"),
-                               hot=self.hot)
+                               hot=self.hot, sums=sums)
+
+    @cached_property
+    def days_since_last_visit(self) -> DataFrame:
+        return vis.days_since_last_visit(vis.visit_number_dates(self.visits), self.visit_stats, hot=self.hot)
 
     def features(self) -> DataFrame:
-        active = (self.stats.where(F.col("active") & F.col("has_hit"))
-                  .select("clientId", "has_converted", "num_interactions"))
-        rollup = self.rollup
-        user = rollup.select(*vis.USER_ROLLUP_COLUMNS, *vis.latest_attribute_columns())
+        """The snapshot: 44 columns, then those that the event rules add."""
+        flags = [*self.rules.flags, *self.rules.product_tags]
+        active = (vis.visitor_stats(self.visits, self.window.target_shard, flags)
+                  .where(F.col("active") & F.col("has_hit")).drop("active", "has_hit"))
+        user = self.rollup.select(*vis.USER_ROLLUP_COLUMNS, *vis.latest_attribute_columns())
         vstats = self.visit_stats
-        last_gap = vis.days_since_last_visit(vis.visit_number_dates(self.rows), vstats,
-                                             hot=self.hot)
-        touch = vis.first_last_touch(vstats)
         joined = (active
                   .join(user, "clientId")
                   .join(vstats.drop("d_max", "earliest_touch", "latest_touch"), "clientId", "left")
-                  .join(last_gap, "clientId", "left")
-                  .join(touch, "clientId", "left"))
+                  .join(self.days_since_last_visit, "clientId", "left")
+                  .join(vis.first_last_touch(vstats), "clientId", "left"))
         return joined.select(*[
             F.when(F.col(c) > 0, F.col(c)).alias(c) if c == "num_interactions"
             else F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
             if c == "days_since_last_visit"
             else F.lit(self.window.target_date).cast("date").alias(c) if c == "target_date"
             else F.col(c)
-            for c in FEATURE_COLUMNS])
-
+            for c in FEATURE_COLUMNS], *flags,
+            *[F.coalesce(f"sum_{name}", F.lit(0).cast("long")).alias(name) for name in self.rules.visit_sums])
 
-def feature_parts(spark: SparkSession, sessions: DataFrame, window: FeatureWindow) -> FeatureParts:
-    return FeatureParts(sessions, window, SkewPolicy.from_session(spark))
 
-
-def build_features(sessions: DataFrame, window: FeatureWindow,
-                   policy: SkewPolicy | None = None) -> DataFrame:
-    """The 44-column feature snapshot for ``window`` (lazy, not written)."""
-    return FeatureParts(sessions, window, policy).features()
+def build_features(sessions: DataFrame, window: FeatureWindow, policy: SkewPolicy | None = None,
+                   rules: EventRules = EventRules()) -> DataFrame:
+    """The feature snapshot for ``window`` (not written)."""
+    return FeatureParts(sessions, window, policy, rules).features()
 
 
 def build_feature_table(sessions: DataFrame, window: FeatureWindow, dest: str,
                         today: dt.date | None = None,
-                        policy: SkewPolicy | None = None) -> DataFrame:
+                        policy: SkewPolicy | None = None,
+                        rules: EventRules = EventRules()) -> DataFrame:
     """Build the snapshot and store it under ``dest`` partitioned by target_date.
 
     A window starting after ``today`` is refused and one ending after it is
     shortened. Only partition ``target_date = T`` is replaced, so reruns of a
     date leave the other dates alone. Returns the stored rows of ``T``.
     """
-    from ..sources.tables import overwrite_partitions, read_partition
-
     today = today or dt.date.today()
     window = window.clamped(today)
-    rows = build_features(sessions, window, policy)
+    rows = build_features(sessions, window, policy, rules)
     overwrite_partitions(rows, dest, "target_date")
     return read_partition(sessions.sparkSession, dest, "target_date", window.target_date)

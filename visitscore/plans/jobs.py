@@ -66,7 +66,7 @@ def first_conversion_job(spark: SparkSession, base: str) -> DataFrame:
 def pre_conversion_hits_job(spark: SparkSession, base: str) -> DataFrame:
     """Interaction hits before each visitor's first payment-page hit."""
     p = _parts(spark, base)
-    return hit_ops.pre_conversion_hits(p.rows, hit_ops.first_conversion(p.rows), hot=p.hot)
+    return hit_ops.pre_conversion_hits(p.rows, hit_ops.first_conversion(p.rows), hot=p.hot_in_rows)
 
 
 # ---------------------------------------------------------------- visitor features
@@ -98,7 +98,7 @@ def session_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 def session_sequences_job(spark: SparkSession, base: str) -> DataFrame:
     p = _parts(spark, base)
-    pre = hit_ops.pre_conversion_hits(p.rows, hit_ops.first_conversion(p.rows), hot=p.hot)
+    pre = hit_ops.pre_conversion_hits(p.rows, hit_ops.first_conversion(p.rows), hot=p.hot_in_rows)
     return sess.session_sequences(pre)
 
 
@@ -124,8 +124,7 @@ def visit_stats_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def days_since_last_visit_job(spark: SparkSession, base: str) -> DataFrame:
-    p = _parts(spark, base)
-    return vis.days_since_last_visit(vis.visit_number_dates(p.rows), p.visit_stats, hot=p.hot)
+    return _parts(spark, base).days_since_last_visit
 
 
 def first_last_touch_job(spark: SparkSession, base: str) -> DataFrame:
