@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from visitscore.config import FeatureWindow
 from visitscore.operators import hits as hit_views
 from visitscore.operators import visitors
+from visitscore.operators.visits import EventRules
 from visitscore.plans.features import FEATURE_COLUMNS, FeatureParts, build_features
 from visitscore.sources.sessions import SESSION_SCHEMA
 
@@ -144,3 +146,24 @@ def test_flags_read_products_and_events(spark):
     assert flags == {"a": (1, 0, 1), "b": (0, 0, 0), "c": (0, 0, 0)}
     events = {r.clientId: tuple(r)[1:] for r in visitors.custom_event_flags(rows).collect()}
     assert events == {"a": (1, 0, 0, 0), "b": (0, 0, 0, 0)}
+
+
+def test_event_rules_change_page_label_and_columns(spark):
+    """One made-up visitor who only reaches the basket, under a shop's own rules."""
+    rows = [_visit("v", "2024-01-10T10:00:00", "s", [_hit(1, 0, "/home"), _hit(2, 40, "/item", cat="YouTube")]),
+            _visit("v", "2024-01-12T10:00:00", "s", [_hit(1, 0, "/home"), _hit(2, 30, "/Basket")], bounces=1, number=2)]
+    rows[0]["totals"]["timeOnSite"] = 40
+    sessions = spark.createDataFrame([Row(**r) for r in rows], SESSION_SCHEMA)
+    window = FeatureWindow(dt.date(2024, 1, 11), 7, 10)
+    basket = lambda page: F.lower(page).contains("basket")
+    rules = EventRules(payment_page=basket, label=lambda hit: basket(hit["pagePath"]),
+                       fields=("pagePath", "eventCategory"),
+                       flags={"video": lambda hit: F.lower(hit["eventCategory"]) == "youtube"},
+                       visit_sums={"time_on_site": F.col("totals.timeOnSite"), "hits": F.col("totals.hits")})
+    plain = build_features(sessions, window).first()
+    own = build_features(sessions, window, rules=rules).first()
+    assert own.__fields__ == [*FEATURE_COLUMNS, "video", "time_on_site", "hits"]
+    assert (plain.has_converted, plain.count_hit) == (0, 4)
+    assert (own.has_converted, own.count_hit, own.video, own.time_on_site, own.hits) == (1, 3, 1, 40, 0)
+    with pytest.raises(Exception, match="must give 0 or 1"):
+        build_features(sessions, window, rules=EventRules(label=lambda hit: F.lit(2))).collect()

@@ -58,6 +58,10 @@ def active_clients(rows: DataFrame, first_shard: str, last_shard: str) -> DataFr
             .select("clientId").distinct())
 
 
+def played_video(hit: Column) -> Column:
+    return (F.lower(hit["eventCategory"]) == "youtube") & (hit["eventAction"] == "play")
+
+
 def custom_event_flags(rows: DataFrame, flags: dict[str, Column] | None = None,
                        label_of: dict[str, list[str]] | None = None) -> DataFrame:
     """Per visitor with hits, 0/1 flags for user-defined hit predicates.
@@ -69,8 +73,7 @@ def custom_event_flags(rows: DataFrame, flags: dict[str, Column] | None = None,
     """
     if flags is None:
         flags = {
-            "played_video": lambda h: (F.lower(h["eventCategory"]) == "youtube")
-            & (h["eventAction"] == "play"),
+            "played_video": played_video,
             "reached_payment": lambda h: F.lower(h["pagePath"]).contains("/buy/processpayu"),
             "purchased": lambda h: h["transactionId"].isNotNull(),
         }
@@ -88,11 +91,13 @@ def _contains(tag: str):
     return lambda c: c.contains(tag)
 
 
+PRODUCT_TAGS = {"fresh_food": "Fresh Food", "breakfast": "Breakfast", "pet_supplies": "Pet Supplies"}
+
+
 def keyword_flags(rows: DataFrame, tags: dict[str, str] | None = None) -> DataFrame:
     """Per visitor, 0/1 flags for product category tags seen in any hit's products."""
     if tags is None:
-        tags = {"fresh_food": "Fresh Food", "breakfast": "Breakfast",
-                "pet_supplies": "Pet Supplies"}
+        tags = PRODUCT_TAGS
     aggs = [F.max(any_hit(product_categories(), _contains(tag))).alias(name) for name, tag in tags.items()]
     return rows.groupBy("clientId").agg(*aggs)
 

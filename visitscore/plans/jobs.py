@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import (AUDIENCE_THRESHOLD, MIN_MAX_SCALED, SCORING_THRESHOLD, STANDARD_SCALED,
@@ -24,9 +24,11 @@ from ..operators import profile as prof
 from ..operators import sessions as sess
 from ..operators import scoring
 from ..operators import visitors as vis
+from ..operators.persons import person_map
+from ..operators.visits import EventRules
 from ..sources.catalog import Catalog
 from ..sources.crm import exclude_users
-from ..sources.results import positive_probability
+from ..sources.results import positive_probability, results_between
 from ..sources.sessions import scan_summary, scan_window
 from ..sources.tables import table_path
 from .features import FeatureParts, build_feature_table as _build_feature_table
@@ -39,6 +41,7 @@ SERVING_DAY = dt.date(2026, 6, 1)
 SERVING_WINDOW = FeatureWindow(dt.date(2026, 5, 31), lookback_days=30, window_days=1)
 EVALUATION_SCORES = (dt.date(2026, 5, 3), dt.date(2026, 5, 16))
 EVALUATION_OUTCOMES = ("20260503", "20260702")
+BAND_DAYS = (dt.date(2026, 5, 3), dt.date(2026, 6, 4))  # each has 30 days of sessions after it
 TODAY = dt.date(2026, 7, 4)
 
 
@@ -144,6 +147,33 @@ def build_feature_table_job(spark: SparkSession, base: str) -> DataFrame:
                                 today=TODAY)
 
 
+def shop_events() -> EventRules:
+    """Any page under /buy/ counts as payment and as conversion; adds product and revenue variables."""
+    def in_checkout(page: Column) -> Column:
+        return F.lower(page).contains("/buy/")
+
+    return EventRules(
+        payment_page=in_checkout,
+        label=lambda hit: hit["transactionId"].isNotNull() | in_checkout(hit["pagePath"]),
+        fields=("eventCategory", "eventAction", "pagePath", "transactionId"),
+        flags={"played_video": vis.played_video}, product_tags=vis.PRODUCT_TAGS,
+        visit_sums={"time_on_site": F.col("totals.timeOnSite"),
+                    "bounces": F.when(F.col("totals.bounces").isNotNull(), 1),
+                    "transactionRevenue": F.col("totals.transactionRevenue")})
+
+
+def custom_feature_table_job(spark: SparkSession, base: str) -> DataFrame:
+    """The training snapshot under the shop's own event rules, stored by target date."""
+    return _build_feature_table(Catalog(spark, base).sessions(), TRAINING_WINDOW,
+                                table_path(spark, "custom_feature_table"), today=TODAY, rules=shop_events())
+
+
+def person_map_job(spark: SparkSession, base: str) -> DataFrame:
+    """Browser ids with their persons and the CRM's exclusions."""
+    cat = Catalog(spark, base)
+    return person_map(cat.sessions(), cat.excluded_users())
+
+
 # ---------------------------------------------------------------- snapshots
 
 _SNAPSHOTS: dict = {}
@@ -330,6 +360,12 @@ def propensity_bands_job(spark: SparkSession, base: str) -> DataFrame:
             .select("clientId", "predicted_has_converted"))
 
 
+def band_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
+    """What visitors of each band did in the 30 days after every scoring day."""
+    cat = Catalog(spark, base)
+    return scoring.band_outcomes(results_between(cat.results(), *BAND_DAYS), cat.sessions())
+
+
 def exclude_users_job(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
     bands = scoring.propensity_bands(_results_of(spark, base, SERVING_DAY))

@@ -12,6 +12,7 @@ import datetime as dt
 import json
 import math
 import uuid
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -27,7 +28,7 @@ from ..operators import batched
 from ..operators import evaluation as ev
 from ..operators import sampling as smp
 from ..operators import training as tr
-from ..sources.tables import (overwrite_partitions, read_partition, table_path, warehouse_dir)
+from ..sources.tables import (materialize, overwrite_partitions, read_partition, table_path, warehouse_dir)
 from . import jobs
 
 PRODUCTION = tr.DesignSpec(drop_first=False, null_level=True)
@@ -436,34 +437,46 @@ def rfe_job(spark: SparkSession, base: str, keep: int = 15) -> DataFrame:
 
 # ------------------------------------------------------------------ model comparison
 
-def compare_classifiers_job(spark: SparkSession, base: str) -> DataFrame:
+_CLASSIFIER_SCORES: dict = {}
+
+
+def classifier_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """Test-set probabilities of all compared classifiers, stacked in one stored table."""
+    key = (spark.sparkContext.applicationId, base)
+    if key in _CLASSIFIER_SCORES:
+        return _CLASSIFIER_SCORES[key]
     f = smp.train_test_split(jobs.training_snapshot(spark, base), 0.2, seed=0)
     train, test = f.where("split = 'train'"), f.where("split = 'test'")
-    prep_b = tr.prepare(train, ANALYSIS)
-    prep_p = tr.prepare(train, ANALYSIS, weights=None, design=prep_b.design)
-    test_rows = tr.prepare(test, ANALYSIS, weights=None, design=prep_b.design).rows
-    n_train = prep_p.rows.count()
+    balanced = tr.prepare(train, ANALYSIS)
+    plain = tr.prepare(train, ANALYSIS, weights=None, design=balanced.design)
+    test_rows = tr.prepare(test, ANALYSIS, weights=None, design=balanced.design).rows
     models = {
-        "logistic_balanced": tr.logistic(C=1.0, total_weight=prep_b.total_weight).fit(prep_b.rows),
-        "logistic_plain": tr.logistic(C=1.0, weighted=False, total_weight=float(n_train))
-        .fit(prep_p.rows),
+        "logistic_balanced": tr.logistic(C=1.0, total_weight=balanced.total_weight).fit(balanced.rows),
+        "logistic_plain": tr.logistic(C=1.0, weighted=False, total_weight=plain.total_weight).fit(plain.rows),
         "random_forest": RandomForestClassifier(numTrees=50, seed=0, featuresCol="features",
-                                                labelCol="label").fit(prep_p.rows),
+                                                labelCol="label").fit(plain.rows),
     }
+    stacked = reduce(DataFrame.unionByName, [
+        model.transform(test_rows).select(
+            F.lit(name).alias("model_name"), "clientId", F.col("label").cast("int").alias(LABEL),
+            vector_to_array("probability")[1].alias("probability"))
+        for name, model in models.items()])
+    _CLASSIFIER_SCORES[key] = materialize(stacked, "classifier-scores")
+    return _CLASSIFIER_SCORES[key]
+
+
+def compare_classifiers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Metrics of each classifier, from the stacked scores."""
+    scores = classifier_scores_job(spark, base)
+    m = ev.metric_columns()
     tables = []
-    for name, model in models.items():
-        scored = (model.transform(test_rows)
-                  .select("label", vector_to_array("probability")[1].alias("score")))
-        counts = ev.confusion_counts(scored, label="label", score="score", threshold=0.5)
-        m = ev.metric_columns()
-        tables.append(counts.crossJoin(ev.roc_auc(scored, "label", "score"))
+    for name in ("logistic_balanced", "logistic_plain", "random_forest"):
+        own = scores.where(F.col("model_name") == name)
+        tables.append(ev.confusion_counts(own, LABEL, score="probability", threshold=0.5)
+                      .crossJoin(ev.roc_auc(own, LABEL, "probability"))
                       .select(F.lit(name).alias("model_name"),
-                              *[m[k].alias(k) for k in ("f1", "precision", "recall", "accuracy")],
-                              "auc"))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+                              *[m[k].alias(k) for k in ("f1", "precision", "recall", "accuracy")], "auc"))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def cross_validate(spark: SparkSession, base: str, k: int = 5, resample=None) -> DataFrame:
@@ -472,8 +485,6 @@ def cross_validate(spark: SparkSession, base: str, k: int = 5, resample=None) ->
     ``resample``, when given, maps the training folds' rows to resampled rows
     (for example oversampling then undersampling); held-out folds are untouched.
     """
-    from ..sources.tables import materialize
-
     f = materialize(smp.stratified_folds(jobs.training_snapshot(spark, base), k, seed=0), "folds")
     sizes_all = {r.fold: r for r in f.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("pos")).collect()}
@@ -508,8 +519,6 @@ GRID_PENALTIES = ("l1", "l2")
 
 
 def _grid_rows(spark: SparkSession, base: str, features: list[str] | None, folds: int):
-    from ..sources.tables import materialize
-
     prep = analysis_rows(spark, base, weights=None)
     snap = smp.stratified_folds(jobs.training_snapshot(spark, base), folds, seed=0)
     rows = batched.with_folds(prep.rows, snap)
@@ -596,6 +605,8 @@ def best_configuration(spark: SparkSession, base: str) -> list[tuple]:
     out = []
     for name, feats in sets.items():
         if not feats:
+            # Without features there is nothing to fit; the set still gets its rows.
+            out += [(name, metric, 0, None, None, None, None, feats) for metric in ("f1", "recall", "precision")]
             continue
         results = grid_scores(spark, base, None if name == "all" else feats)
         for metric in ("f1", "recall", "precision"):
@@ -614,7 +625,7 @@ def best_configuration_job(spark: SparkSession, base: str) -> DataFrame:
 
 def save_tuning_results_job(spark: SparkSession, base: str) -> DataFrame:
     """Store the winners with one timestamp and their refitted models, then reload them."""
-    best = best_configuration(spark, base)
+    best = [r for r in best_configuration(spark, base) if r[7]]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     root = table_path(spark, "tuning_results")
     for name, metric, _, p, C, x, _, feats in best:
@@ -716,8 +727,6 @@ def resampling_search_job(spark: SparkSession, base: str, folds: int = 5) -> Dat
     from pyspark.ml.feature import VectorAssembler
 
     from ..operators.oversample import MinorityNeighbours
-    from ..sources.tables import materialize
-
     f = materialize(smp.stratified_folds(_imputed(jobs.training_snapshot(spark, base)), folds,
                                          seed=0), "resampling-folds")
     assemble = VectorAssembler(inputCols=SMOTE_COLUMNS, outputCol="features")
