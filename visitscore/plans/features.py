@@ -137,4 +137,5 @@ def build_feature_table(sessions: DataFrame, window: FeatureWindow, dest: str,
     window = window.clamped(today)
     rows = build_features(sessions, window, policy, rules)
     overwrite_partitions(rows, dest, "target_date")
-    return read_partition(sessions.sparkSession, dest, "target_date", window.target_date)
+    return (read_partition(sessions.sparkSession, dest, "target_date", window.target_date)
+            .select(rows.columns))
