@@ -14,7 +14,7 @@ def exact(rows, query, own, count):
 
 
 def test_recall_ties_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 150)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 150 * 25 * 8)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 24))

@@ -5,7 +5,9 @@ inner product becomes the smallest distance. A random rotation spreads distance
 evenly over the components, and cells around centroids group the vectors. A query
 scans the vectors of its nearest cells in blocks of columns. After each block a
 hypothesis test compares the distance so far with the best distances known, and
-vectors that are too far already are abandoned.
+vectors that are too far already are abandoned. Queries that probe the same cell scan
+it together, and neighbouring cells share a task, so that a query carries its best
+distances from cell to cell.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000  # vectors that centroids and the number of probed cells are fitted on
 CELL_ROWS = 500  # wanted vectors in a cell, up to MAX_CELLS cells
 MAX_CELLS = 4096
-BLOCK_VECTORS = 4096  # vectors of one cell that a task holds at a time
+BLOCK_BYTES = 32 << 20  # vectors that a task holds at a time
 BLOCK_QUERIES = 1024
+BATCH_QUERIES, BATCH_VECTORS = 128, 2048  # compared at a time
 COLUMN_BLOCK = 16
 TEST_FACTOR = 2.1  # how many standard errors a partial distance may lie beyond the limit
 TARGET_RECALL = 0.98
@@ -83,33 +86,84 @@ def fit_index(sample: np.ndarray, length: float, rows: int, neighbours: int = NE
     return CellIndex(rotation, length, index.centroids, int(visit[int(np.ceil(recall * len(visit))) - 1]) + 1)
 
 
-def scan(query: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    """Positions of ``vectors`` that may be among the ``count`` nearest to ``query``."""
-    width = vectors.shape[1]
-    left, so_far, limit = np.arange(len(vectors)), np.zeros(len(vectors)), np.inf
+def scan(queries: np.ndarray, vectors: np.ndarray, limits: np.ndarray,
+         rounding: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the queries and vectors whose squared distance may be within the query's limit.
+
+    A vector that no query needs any more is not read further.
+    """
+    width, left = vectors.shape[1], np.arange(len(vectors))
+    so_far = np.zeros((len(queries), len(vectors)))
+    near = np.ones(so_far.shape, bool)
     for start in range(0, width, COLUMN_BLOCK):
         end = min(start + COLUMN_BLOCK, width)
-        so_far = so_far + ((vectors[left, start:end] - query[start:end])**2).sum(axis=1)
-        if len(left) <= count:
-            continue
-        if limit == np.inf:
-            first = left[np.argpartition(so_far, count - 1)[:count]]
-            limit = ((vectors[first] - query)**2).sum(axis=1).max()
+        asked, other = queries[:, start:end], vectors[left, start:end]
+        so_far += (asked**2).sum(axis=1)[:, None] + (other**2).sum(axis=1) - 2 * asked @ other.T
         # With rotated vectors the first ``end`` components hold about end / width of a distance.
         slack = 1.0 if end == width else (1 + TEST_FACTOR / np.sqrt(end))**2
-        near = so_far * (width / end) <= limit * slack * (1 + 1e-9) + 1e-12
-        left, so_far = left[near], so_far[near]
-    return left
+        near &= so_far <= (limits * (slack * end / width) + rounding)[:, None]
+        needed = near.any(axis=0)
+        if not needed.all():
+            left, so_far, near = left[needed], so_far[:, needed], near[:, needed]
+    row, column = np.nonzero(near)
+    return row, left[column]
+
+
+def sampled_limits(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """Squared distances within which each query has at least ``count`` of the vectors."""
+    some = vectors[::max(1, len(vectors) // (10 * count))]
+    if len(some) < count:
+        return np.full(len(queries), np.inf)
+    distance = (queries**2).sum(axis=1)[:, None] + (some**2).sum(axis=1) - 2 * queries @ some.T
+    return np.partition(distance, count - 1, axis=1)[:, count - 1]
 
 
 def inner_products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products added component by component, so that equal vectors score equally."""
+    """Inner products added component by component, so that equal vectors score equally.
+
+    ``query`` is one vector, or one for each of ``vectors``.
+    """
     total = np.zeros(len(vectors))
-    for q, column in zip(query, vectors.T):
+    for q, column in zip(np.asarray(query).T, vectors.T):
         total += q * column
     return total
 
 
+def search_cells(index: CellIndex, query_ids: np.ndarray, queries: np.ndarray, probed: np.ndarray,
+                 ids: np.ndarray, vectors: np.ndarray, cell: np.ndarray, neighbours: int) -> pd.DataFrame:
+    """The best ``neighbours`` of each query among vectors in the cells that it probes.
+
+    ``probed`` holds the cells of each query, ``cell`` the cell of each vector.
+    """
+    turned, rotated = index.queries(queries), index.vectors(vectors)
+    scale, rounding = index.length / np.linalg.norm(queries, axis=1), 1e-11 * index.length**2
+    limits = np.full(len(queries), np.inf)
+    row, place, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    for c in np.unique(cell):
+        asking, members = np.flatnonzero((probed == c).any(axis=1)), np.flatnonzero(cell == c)
+        new = asking[np.isinf(limits[asking])]
+        if len(new):  # One more than wanted, since the query's own row may be among them.
+            limits[new] = sampled_limits(turned[new], rotated[members], neighbours + 1)
+        for start in range(0, len(members), BATCH_VECTORS):
+            part = members[start:start + BATCH_VECTORS]
+            if not len(asking):
+                break
+            r, p = scan(turned[asking], rotated[part], limits[asking], rounding)
+            r, p = asking[r], part[p]
+            other = ids[p] != query_ids[r]
+            r, p = r[other], p[other]
+            row, place = np.concatenate([row, r]), np.concatenate([place, p])
+            score = np.concatenate([score, inner_products(queries[r], vectors[p])])
+            order = np.lexsort((ids[place], -score, row))
+            row, place, score = row[order], place[order], score[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            last = rank == neighbours - 1
+            limits[row[last]] = np.minimum(
+                limits[row[last]], 2 * index.length**2 - 2 * scale[row[last]] * score[last] + rounding)
+            row, place, score = (x[rank < neighbours] for x in (row, place, score))
+    return pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[place], "score": score})
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has finite components only and is not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -125,8 +179,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = N
     Vectors that are NULL, zero or hold NULL or non-finite components take no part,
     nor do rows with a NULL key. Rows with the query's own key are not its
     neighbours; rows that repeat both key and vector count once. All vectors must have
-    one length. Cells with many vectors or queries are split into blocks, each
-    compared by a task of its own.
+    one length. Small cells are packed into parts that fit a task; parts with many
+    vectors or queries are split into blocks, each compared by a task of its own.
     """
     spark = vectors.sparkSession
     rows = (vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
@@ -153,12 +207,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = N
     asked = materialize(
         rows.where("asks").select("id", "v", F.lit(True).alias("asks")).distinct()
         .withColumn("cells", cells("v", "asks")).select("id", "v", "cells"), "queries")
-    visits = asked.select("id", "v", F.explode("cells").alias("cell"))
-    # One row per cell, so at most MAX_CELLS rows.
+    # One count per cell, so at most MAX_CELLS rows.
+    sizes = np.zeros(len(index.centroids), int)
+    for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[r.cell] = r.n
+    room = max(1, BLOCK_BYTES // (8 * len(index.rotation)))
+    part = np.unique((np.cumsum(sizes) - sizes) // room, return_inverse=True)[1]
+    v_blocks = np.maximum(1, -(-np.bincount(part, sizes).astype(int) // room))
+    parts_of = F.pandas_udf(lambda cells: pd.Series([np.unique(part[c]) for c in cells]), "array<int>")
+    visits = asked.withColumn("part", F.explode(parts_of("cells")))
     blocks = materialize(
-        placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("v_blocks"))
-        .join(visits.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("q_blocks")),
-              "cell"), "blocks")
+        visits.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("q_blocks"))
+        .join(spark.createDataFrame(list(enumerate(v_blocks.tolist())), "part int, v_blocks int"), "part"), "blocks")
 
     def block(n: str) -> Column:
         return F.pmod(F.xxhash64("id", "v"), F.col(n)).cast("int")
@@ -166,28 +226,27 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = N
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    stored = (placed.join(F.broadcast(blocks), "cell").withColumn("v_block", block("v_blocks"))
-              .withColumn("q_block", every("q_blocks")).select("cell", "v_block", "q_block", "id", "v"))
-    asking = (visits.join(F.broadcast(blocks), "cell").withColumn("q_block", block("q_blocks"))
-              .withColumn("v_block", every("v_blocks")).select("cell", "v_block", "q_block", "id", "v"))
+    keys = ["part", "v_block", "q_block"]
+    layout = spark.createDataFrame(list(enumerate(part.tolist())), "cell int, part int")
+    stored = (placed.join(F.broadcast(layout), "cell").join(F.broadcast(blocks), "part")
+              .withColumn("v_block", block("v_blocks")).withColumn("q_block", every("q_blocks"))
+              .select(*keys, "id", "v", "cell"))
+    asking = (visits.join(F.broadcast(blocks), "part").withColumn("q_block", block("q_blocks"))
+              .withColumn("v_block", every("v_blocks")).select(*keys, "id", "v", "cells"))
 
     def search(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(others):
-            others = others.sort_values("id", kind="stable")
-            ids, original = others["id"].to_numpy(), np.stack(others["v"].to_list())
-            rotated = shared.value.vectors(original)
-            own = np.stack(queries["v"].to_list())
-            for query, start, turned in zip(queries["id"], own, shared.value.queries(own)):
-                # One more than wanted, since the query's own row may be among them.
-                left = np.sort(scan(turned, rotated, neighbours + 1))
-                left = left[ids[left] != query]
-                score = inner_products(start, original[left])
-                best = np.lexsort((ids[left], -score))[:neighbours]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[left][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["cell", "v_block", "q_block"]
+        if not len(queries) or not len(others):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        others = others.assign(same=[v.tobytes() for v in others["v"]]).drop_duplicates(["id", "same"])
+        # Of equal vectors, which tie, only those with the smallest keys can be among the nearest.
+        others = others.sort_values("id", kind="stable")
+        others = others[others.groupby("same").cumcount() <= neighbours]
+        ids, cell, original = others["id"].to_numpy(), others["cell"].to_numpy(), np.stack(others["v"].to_list())
+        return pd.concat([
+            search_cells(shared.value, batch["id"].to_numpy(), np.stack(batch["v"].to_list()),
+                         np.stack(batch["cells"].to_list()), ids, original, cell, neighbours)
+            for _, batch in queries.groupby(np.arange(len(queries)) // BATCH_QUERIES)])
+
     found = (asking.groupBy(*keys).cogroup(stored.groupBy(*keys))
              .applyInPandas(search, "query_id long, vec_id long, score double").distinct())
     nearest = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
