@@ -1,5 +1,6 @@
 import math
 import random
+import uuid
 from collections import Counter
 
 import pytest
@@ -57,3 +58,18 @@ def test_equals_plain_counting(spark, monkeypatch):
         assert g[2:] == pytest.approx(w[2:])
     assert score_language(frame, keys.limit(0)).count() == len(docs)
     assert score_language(frame.limit(0), keys).count() == 0
+
+
+def test_no_key_fills_a_block(spark, monkeypatch, tmp_path):
+    inner = language_model._block_counts
+
+    def noted(texts, copies):
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(texts)))
+        return inner(texts, copies)
+
+    monkeypatch.setattr(language_model, "BLOCK_DOCUMENTS", 20)
+    monkeypatch.setattr(language_model, "_block_counts", noted)
+    rows = [(None if i % 2 else 7, f"w{i} x y") for i in range(400)] + [(8, "same text")] * 400
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert score_language(docs, docs.where("doc_id = 7").select("doc_id")).count() == len(rows)
+    assert max(int(file.read_text()) for file in tmp_path.iterdir()) < 40

@@ -8,11 +8,14 @@ background model does looks like the target.
 The counts grow with the corpus, so no task holds them all. Blocks of documents ask
 for the n-grams they contain: each block sends its different n-grams once, with its
 own counts, to the parts of the hash range; a part adds up the counts of all blocks
-and answers each block.
+and answers each block. Rows are dealt to blocks by key and text together, and equal rows
+travel as one with their number, so neither a missing nor a repeated key fills a block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +37,26 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return single, pairs * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _block_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Different n-grams of several texts, in order, and their counts."""
+def _block_counts(texts: list[str | None], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different n-grams of several texts, in order, and their counts over all copies."""
     found = [np.concatenate(ngrams(t)) for t in texts]
-    ids, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.array([], np.uint64), [])
-    total = sum(len(f) for f in found) // 2
+    sizes = np.array([len(f) for f in found], np.int64)
+    total = int(sizes @ copies) // 2
+    ids, counts = np.unique(np.concatenate([np.array([], np.uint64), *found]), return_counts=True)
+    for own, more in zip(found, copies - 1):
+        if more and len(own):
+            different, times = np.unique(own, return_counts=True)
+            counts[np.searchsorted(ids, different)] += times * more
     return np.concatenate([[_EVERY_WORD], ids]).astype(np.uint64), np.concatenate([[total], counts]).astype(np.int64)
 
 
+def _join_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for equal rows of a batch, with their number."""
+    for batch in batches:
+        alike = batch.groupby(["id", "text"], dropna=False, sort=False)["copies"]
+        yield batch.assign(copies=alike.transform("sum"))[alike.cumcount() == 0]
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Integers with equal bytes side by side, which shuffles compress well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -96,24 +111,27 @@ def score_language(docs: DataFrame, target: DataFrame, text: str = "text", key:
     blocks = docs.count() // BLOCK_DOCUMENTS + 1
     parts = blocks // 2 + 1
     kind = docs.schema[key].dataType.simpleString()
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-    rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.lit(False).alias("marks"))
-            .unionByName(target.select(F.col(key).cast(kind).alias("id"), F.lit(None).cast("string").alias("text"),
-                                       F.lit(True).alias("marks")).where("id is not null").distinct())
-            .select(block, "id", "text", "marks"))
+    own_rows = docs.select(F.pmod(F.xxhash64(key, text), F.lit(blocks)).alias("block"), F.col(key).alias("id"),
+                           F.col(text).alias("text"), F.lit(1).cast("long").alias("copies"))
+    wanted_ids = target.select(F.col(key).cast(kind).alias("id")).where("id is not null").distinct()
+    marks = (own_rows.select("block", "id").where("id is not null").distinct().join(wanted_ids, "id", "left_semi")
+             .select("block", "id", F.lit(None).cast("string").alias("text"), F.lit(0).cast("long").alias("copies")))
+    rows = own_rows.mapInPandas(_join_copies, own_rows.schema).unionByName(marks)
 
     def split(group: pd.DataFrame) -> tuple[pd.DataFrame, list[str | None], np.ndarray]:
-        marks = group["marks"].to_numpy(bool)
-        own = group[~marks]
+        """Rows, texts and whether they are in the target; rows with no copies only name target keys."""
+        marks = group["copies"].to_numpy() == 0
+        own = next(_join_copies([group[~marks]]))
         return own, texts_of(own["text"]), own["id"].isin(group["id"][marks]).to_numpy() & own["id"].notna().to_numpy()
 
     def part_limits(ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(ids, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
 
     def ask(group: pd.DataFrame) -> pd.DataFrame:
-        _, texts, wanted = split(group)
-        ids, counts = _block_counts(texts)
-        chosen, chosen_counts = _block_counts([t for t, w in zip(texts, wanted) if w])
+        own, texts, wanted = split(group)
+        copies = own["copies"].to_numpy()
+        ids, counts = _block_counts(texts, copies)
+        chosen, chosen_counts = _block_counts([t for t, w in zip(texts, wanted) if w], copies[wanted])
         of_target = np.zeros(len(ids), np.int64)
         of_target[np.searchsorted(ids, chosen)] = chosen_counts
         limits = part_limits(ids)
@@ -136,20 +154,22 @@ def score_language(docs: DataFrame, target: DataFrame, text: str = "text", key:
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         own, texts, wanted = split(group)
-        ids, _ = _block_counts(texts)
+        ids, _ = _block_counts(texts, own["copies"].to_numpy())
         answers = answers.sort_values("part")
         background, of_target = (np.concatenate([_unpack(d) for d in answers[c]]).astype(np.int64)
                                  for c in ("background", "target"))
         scores = [cross_entropies(t, bool(w), ids, background, of_target) for t, w in zip(texts, wanted)]
         out = pd.DataFrame(scores, columns=["n_words", "target_loss", "background_loss"])
-        return out.assign(id=own["id"].to_numpy())[["id", "n_words", "target_loss", "background_loss"]]
+        return out.assign(id=own["id"].to_numpy(), copies=own["copies"].to_numpy())[
+            ["id", "copies", "n_words", "target_loss", "background_loss"]]
 
     answers = (rows.groupBy("block")
                .applyInPandas(ask, "block long, part int, ids binary, background binary, target binary")
                .groupBy("part").applyInPandas(answer, "block long, part int, background binary, target binary"))
     scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        score, f"id {kind}, n_words long, target_loss double, background_loss double")
-    return scored.select(F.col("id").alias(key), "n_words", "target_loss", "background_loss",
+        score, f"id {kind}, copies long, n_words long, target_loss double, background_loss double")
+    each = scored.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return each.select(F.col("id").alias(key), "n_words", "target_loss", "background_loss",
                          (F.col("target_loss") - F.col("background_loss")).alias("loss_difference"))
 
 
