@@ -17,7 +17,7 @@ from visitscore.llm.mixing import mix_sources, word_count
 from visitscore.llm.near_duplicates import link_near_duplicates
 from visitscore.llm.quality import score_quality
 from visitscore.llm.sharding import assign_shards, even_topology
-from visitscore.sources.tables import checkpoint_dir, warehouse_dir
+from visitscore.sources.tables import checkpoint_dir, materialize, warehouse_dir
 
 SHARDS = 40
 
@@ -29,12 +29,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of near-duplicate documents, the one with the smallest id.
+    """Keep exactly one row of each class of near-duplicate documents.
 
-    Rows that repeat an id are the same document; documents without an id all stay.
+    It is the one with the smallest id; a stored row number decides between rows that
+    repeat an id or have none. Texts without words resemble nothing, so of them only
+    rows with the same id and text are copies.
     """
-    linked = link_near_duplicates(docs)
-    return linked.where("doc_id is null or doc_id = class_id").select(docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    numbered = materialize(docs.withColumn("_place", place), "numbered")
+    has_words = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.lit(False))
+    linked = link_near_duplicates(numbered.where(has_words), key="_place")
+    return (linked.where("class_id.row = _place.row").select(docs.columns)
+            .unionByName(numbered.where(~has_words).dropDuplicates(["doc_id", "text"]).select(docs.columns)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,3 +31,13 @@ def test_stages_take_empty_tables(spark):
     empty = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, sf_dir).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    text = "one two three four five six"
+    rows = [(4, text), (4, text), (None, text), (7, text.upper()), (None, "other words"), (None, "other words"),
+            (9, "alone"), (9, "alone"), (1, "..."), (1, "..."), (2, "..."), (None, None), (None, None), (3, "é")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (4, text), (None, "other words"), (9, "alone"), (1, "..."), (2, "..."), (None, None), (3, "é")]))
