@@ -52,7 +52,7 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch):
         monkeypatch.setattr(near_duplicates, "TILE_SETS", tile)
         got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in link_near_duplicates(docs.repartition(5)).collect()}
         assert got.keys() == want.keys()
-        # The forest may miss a rare pair right at the threshold.
+        # The bands may miss a rare pair right at the threshold.
         assert sum(got[i] != want[i] for i in want) <= 0.01 * len(want)
 
 

@@ -1,11 +1,10 @@
-"""Near-duplicate documents: a similarity join on word shingles through a MinHash LSH forest.
-
-Every distinct shingle set gets a signature, cut into one label per tree. Sorted by
-label, a tree is a prefix trie: sets that share a long prefix are alike. The join
-starts from whole labels and shortens the prefixes until pairs at the similarity
-threshold meet in some tree with the wanted probability. Sets that meet are compared
-exactly, each pair in the first tree where it meets. Crowded trie nodes are compared
-in tiles of bounded size, and only link counts and spanning links leave a tile.
+"""Near-duplicate documents: a similarity join on word shingles through MinHash bands.
+
+Every distinct shingle set gets a signature, cut into one label per band. Sets meet
+when the first hashes of a label agree. How many must agree follows from the
+similarity threshold and the wanted recall, before any data is read. Sets that meet
+are compared exactly, each pair in the first band where it meets. Crowded bands are
+compared in tiles of bounded size, and only link counts and spanning links leave a tile.
 """
 
 from __future__ import annotations
@@ -53,7 +52,7 @@ _FACTORS = np.random.default_rng(11).integers(1, 2**63, TREES * DEPTH, dtype=np.
 
 
 def signature(own: np.ndarray) -> bytes:
-    """16 bits of the smallest hash under each of the forest's hash functions."""
+    """16 bits of the smallest hash under each hash function."""
     least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
     for start in range(0, len(own), 4096):
         least = np.minimum(least, (own[start:start + 4096, None] * _FACTORS).min(axis=0))
