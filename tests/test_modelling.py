@@ -94,39 +94,6 @@ def test_class_weights_balance(spark, base):
         assert abs(r.weight * r.n_class - n / 2) < 1e-9
 
 
-def test_batched_fits_reach_mllib_objective(spark, base):
-    from visitscore.operators import batched, sampling
-
-    prep = modelling.analysis_rows(spark, base, weights=None)
-    folds = sampling.stratified_folds(jobs.training_snapshot(spark, base), 5, seed=0)
-    rows = batched.with_folds(prep.rows, folds).cache()
-    problems = [batched.Problem("l2", 1.0, 0.15, 0.85, holdout=2),
-                batched.Problem("l1", 10.0, 0.35, 0.65, holdout=0)]
-    betas = batched.fit_many(rows, problems)
-    data = rows.select(vector_to_array("features").alias("x"), "label", "fold").collect()
-    x = np.array([r.x for r in data])
-    y = np.array([r.label for r in data])
-    fold = np.array([r.fold for r in data])
-
-    def objective(pr, beta, b0):
-        w = np.where(y == 1, pr.class1_weight, pr.class0_weight) * (fold != pr.holdout)
-        z = x @ beta + b0
-        loss = np.sum(w * (np.logaddexp(0, z) - y * z))
-        pen = np.abs(beta).sum() if pr.penalty == "l1" else 0.5 * (beta ** 2).sum()
-        return pr.C * loss + pen
-
-    for pr, b in zip(problems, betas):
-        train = (rows.where(F.col("fold") != pr.holdout)
-                 .withColumn("weight", F.when(F.col("label") == 1, pr.class1_weight)
-                             .otherwise(pr.class0_weight)))
-        total = train.agg(F.sum("weight")).collect()[0][0]
-        ref = tr.logistic(C=pr.C, penalty=pr.penalty, total_weight=total, tol=1e-10,
-                          max_iter=500).fit(train)
-        mine = objective(pr, b[:-1], b[-1])
-        theirs = objective(pr, ref.coefficients.toArray(), ref.intercept)
-        assert mine <= theirs + 1e-6 * abs(theirs)
-
-
 def test_saved_versions_stay_readable(spark, sf001):
     """A reader of one version is not disturbed by later saves, and gets the newest one next time."""
     import datetime as dt

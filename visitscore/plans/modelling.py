@@ -10,24 +10,27 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
+import logging
 import uuid
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import AUDIENCE_THRESHOLD, LABEL, SCORING_THRESHOLD, FeatureWindow
-from ..operators import batched
 from ..operators import evaluation as ev
 from ..operators import sampling as smp
+from ..operators import selection as sel
 from ..operators import training as tr
+from ..operators.blocks import sparse_rows
+from ..operators.paths import Path, fit_paths, holdout_counts
 from ..sources.tables import (materialize, overwrite_partitions, read_partition, table_path, warehouse_dir)
 from . import jobs
 
@@ -254,69 +257,54 @@ def fit_logistic_job(spark: SparkSession, base: str) -> DataFrame:
     return tr.coefficient_table(spark, prep.names, model)
 
 
-def _normal_p(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2.0))
+_ELIMINATED: dict = {}
 
 
-def logit_fit(rows: DataFrame, names: list[str], max_iter: int = 100):
-    """Unpenalised, intercept-free logistic fit with Wald statistics.
+def eliminated_features(spark: SparkSession, base: str, keep: int = 15) -> list[int]:
+    """Positions of the features that backward elimination removes, in order of removal."""
+    key = (spark.sparkContext.applicationId, base, keep)
+    if key not in _ELIMINATED:
+        names = analysis_rows(spark, base, weights=None).names
+        _ELIMINATED[key] = sel.backward_elimination(tuning_rows(spark, base), names, keep)
+    return _ELIMINATED[key]
 
-    Newton steps on distributed gradient and Hessian sums; standard errors
-    are the square roots of the diagonal of the inverse observed information
-    at the optimum. A singular design or a fit that does not settle raises.
-    """
-    arrays = tr.as_design_arrays(rows.withColumn("weight", F.lit(1.0)))
-    try:
-        coef, losses, h, g = tr.newton_refit(arrays, np.zeros(len(names)), intercept=False,
-                                             max_iter=max_iter, ridge=0.0, tol=1e-14,
-                                             with_hessian=True)
-    except np.linalg.LinAlgError as exc:
-        raise ValueError("logit fit undefined: the design is singular") from exc
-    if np.linalg.cond(h) > 1e12:
-        raise ValueError("logit fit undefined: the design is singular or the classes separate")
-    if np.max(np.abs(g)) > 1e-4 * max(1.0, len(losses)):
-        raise ValueError("logit fit did not converge")
-    cov = np.linalg.inv(h)
-    se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    out = []
-    for name, b, e in zip(names, coef, se):
-        z = b / e if e > 0 else float("nan")
-        out.append((name, float(b), float(e), float(z), _normal_p(z),
-                    float(b - 1.959964 * e), float(b + 1.959964 * e)))
-    return out
+
+def rfe_job(spark: SparkSession, base: str, keep: int = 15) -> DataFrame:
+    """Drop the smallest absolute weight of an L2 logistic fit until ``keep`` remain."""
+    names = analysis_rows(spark, base, weights=None).names
+    removed = eliminated_features(spark, base, keep)
+    rank = {j: place for place, j in enumerate(reversed(removed), start=2)}
+    return spark.createDataFrame([(name, j not in rank, rank.get(j, 1)) for j, name in enumerate(names)],
+                                 "feature string, kept boolean, rank int")
 
 
 LOGIT_SCHEMA = ("feature string, coef double, std_err double, z double, p_value double, "
                 "ci_low double, ci_high double")
 
 
-def _reported_logit(rows: DataFrame, names: list[str]) -> list[tuple]:
-    """Logit statistics, or no rows with a logged report when the fit is undefined."""
-    import logging
-
+def reported_logit(spark: SparkSession, base: str, columns: list[int]) -> list[tuple]:
+    """Statistics of the logit fit on ``columns``; none, and a warning that says why, if undefined."""
+    names = analysis_rows(spark, base, weights=None).names
     try:
-        return logit_fit(rows, names)
-    except ValueError as exc:
-        logging.getLogger(__name__).warning("logit summary not available: %s", exc)
+        return sel.logit_summary(tuning_rows(spark, base), names, columns)
+    except ValueError as reason:
+        logging.getLogger(__name__).warning("no logit summary: %s", reason)
         return []
 
 
 def logit_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    prep = analysis_rows(spark, base, weights=None)
-    return spark.createDataFrame(_reported_logit(prep.rows, prep.names), LOGIT_SCHEMA)
+    """Significance of the features that backward elimination keeps."""
+    removed = set(eliminated_features(spark, base))
+    kept = [j for j in range(len(analysis_rows(spark, base, weights=None).names)) if j not in removed]
+    return spark.createDataFrame(reported_logit(spark, base, kept), LOGIT_SCHEMA)
 
 
-def significant_features_job(spark: SparkSession, base: str) -> DataFrame:
-    prep = analysis_rows(spark, base, weights=None)
-    full = _reported_logit(prep.rows, prep.names)
-    keep = [i for i, r in enumerate(full) if r[4] < 0.05]
-    if not keep:
-        return spark.createDataFrame([], "feature string, coef double, p_value double")
-    sliced = VectorSlicer(inputCol="features", outputCol="sub", indices=keep).transform(prep.rows)
-    sliced = sliced.drop("features").withColumnRenamed("sub", "features")
-    refit = _reported_logit(sliced, [prep.names[i] for i in keep])
-    return spark.createDataFrame([(r[0], r[1], r[4]) for r in refit],
-                                 "feature string, coef double, p_value double")
+def significant_features_job(spark: SparkSession, base: str, level: float = 0.05) -> DataFrame:
+    """The features with a p-value below ``level``, fitted again without the others."""
+    names = analysis_rows(spark, base, weights=None).names
+    significant = {r.feature for r in logit_summary_job(spark, base).where(F.col("p_value") < level).collect()}
+    refit = reported_logit(spark, base, [j for j, name in enumerate(names) if name in significant])
+    return spark.createDataFrame(refit, LOGIT_SCHEMA).select("feature", "coef", "p_value")
 
 
 def anova_f(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -414,27 +402,6 @@ def features_union_job(spark: SparkSession, base: str) -> DataFrame:
     return _positions(a.union(b).union(c).distinct())
 
 
-def rfe_job(spark: SparkSession, base: str, keep: int = 15) -> DataFrame:
-    """Drop the smallest absolute weight of an L2 logistic fit until ``keep`` remain."""
-    prep = analysis_rows(spark, base, weights=None)
-    n = prep.rows.count()
-    remaining = list(range(len(prep.names)))
-    removed = []
-    while len(remaining) > keep:
-        sliced = (VectorSlicer(inputCol="features", outputCol="sub", indices=remaining)
-                  .transform(prep.rows).drop("features").withColumnRenamed("sub", "features"))
-        est = tr.logistic(C=1.0, weighted=False, total_weight=float(n), tol=1e-8)
-        w = np.abs(est.fit(sliced).coefficients.toArray())
-        drop = remaining[int(np.argmin(w))]
-        removed.append(drop)
-        remaining.remove(drop)
-    rank = {j: 1 for j in remaining}
-    for i, j in enumerate(reversed(removed)):
-        rank[j] = i + 2
-    rows = [(prep.names[j], rank[j] == 1, rank[j]) for j in range(len(prep.names))]
-    return spark.createDataFrame(rows, "feature string, kept boolean, rank int")
-
-
 # ------------------------------------------------------------------ model comparison
 
 _CLASSIFIER_SCORES: dict = {}
@@ -518,124 +485,128 @@ GRID_X = tuple(round(0.05 + 0.1 * i, 2) for i in range(10))
 GRID_PENALTIES = ("l1", "l2")
 
 
-def _grid_rows(spark: SparkSession, base: str, features: list[str] | None, folds: int):
-    prep = analysis_rows(spark, base, weights=None)
-    snap = smp.stratified_folds(jobs.training_snapshot(spark, base), folds, seed=0)
-    rows = batched.with_folds(prep.rows, snap)
-    if features is not None:
-        idx = [prep.names.index(n) for n in features]
-        rows = (VectorSlicer(inputCol="features", outputCol="sub", indices=idx).transform(rows)
-                .drop("features").withColumnRenamed("sub", "features"))
-    return materialize(rows.select("clientId", "label", "fold", "features"), "grid-rows")
+GRID_FOLDS = 5
+TUNING_METRICS = ("f1", "recall", "precision")
 
+_TUNING_ROWS: dict = {}
 
-def grid_scores(spark: SparkSession, base: str, features: list[str] | None = None,
-                folds: int = 5) -> list[tuple]:
-    """Every grid candidate with its mean class-1 F1, recall and precision over folds.
 
-    All candidate-fold fits share each pass over the rows (see
-    :mod:`visitscore.operators.batched`).
-    """
-    rows = _grid_rows(spark, base, features, folds)
-    cands = [(p, C, x) for p in GRID_PENALTIES for C in GRID_C for x in GRID_X]
-    problems = [batched.Problem(p, C, x, 1.0 - x, holdout=f)
-                for p, C, x in cands for f in range(1, folds + 1)]
-    betas = batched.fit_many(rows, problems)
-    counts = batched.holdout_counts(rows, betas, problems)
-    out = []
-    for i, (p, C, x) in enumerate(cands):
-        sums = {"f1": 0.0, "recall": 0.0, "precision": 0.0}
-        for f in range(folds):
-            tp, fp, fn = counts[i * folds + f]
-            sums["precision"] += tp / (tp + fp) if tp + fp else 0.0
-            sums["recall"] += tp / (tp + fn) if tp + fn else 0.0
-            sums["f1"] += 2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else 0.0
-        out.append((p, C, x, {k: v / folds for k, v in sums.items()}))
-    return out
+def tuning_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The analysis design as sparse rows with stratified folds, kept for repeated passes."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _TUNING_ROWS:
+        folds = smp.stratified_folds(jobs.training_snapshot(spark, base), GRID_FOLDS, seed=0).select("clientId", "fold")
+        rows = analysis_rows(spark, base, weights=None).rows.join(folds, "clientId")
+        _TUNING_ROWS[key] = materialize(sparse_rows(rows), "tuning-rows").persist()
+    return _TUNING_ROWS[key]
 
 
-def refit_best(spark: SparkSession, base: str, penalty: str, C: float, x: float,
-               features: list[str] | None = None) -> PipelineModel:
-    """Refit one configuration on all rows of the snapshot, design included."""
-    rows = _grid_rows(spark, base, features, 5)
-    beta = batched.fit_many(rows, [batched.Problem(penalty, C, x, 1.0 - x, holdout=0)])[0]
-    prep = analysis_rows(spark, base, weights=None)
-    stages = [prep.design]
-    if features is not None:
-        idx = [prep.names.index(n) for n in features]
-        stages.append(VectorSlicer(inputCol="features", outputCol="sliced", indices=idx))
-        stages.append(_rename_features())
-    stages.append(tr.LogisticScorer(weights=json.dumps(beta.tolist())))
-    return PipelineModel(stages=stages)
+@dataclass(frozen=True)
+class Candidate:
+    """One configuration with its mean scores of class 1 over the held-out folds."""
 
+    penalty: str
+    C: float
+    class0_weight: float
+    scores: dict[str, float]
 
-def _rename_features():
-    from pyspark.ml.feature import SQLTransformer
 
-    return SQLTransformer(statement="SELECT * EXCEPT (features), sliced AS features FROM __THIS__")
+def _fold_scores(counts: np.ndarray) -> dict[str, float]:
+    """Mean F1, recall and precision from one row of ``tp, fp, fn`` per fold; 0 where undefined."""
+    tp, fp, fn = counts.T
+    parts = {"f1": (2 * tp, 2 * tp + fp + fn), "recall": (tp, tp + fn), "precision": (tp, tp + fp)}
+    return {name: float(np.mean(np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)))
+            for name, (top, bottom) in parts.items()}
 
 
-def _ranked(results: list[tuple], metric: str) -> list[tuple]:
-    return sorted(results, key=lambda r: (-r[3][metric], r[0], r[1], r[2]))
+def grid_scores(spark: SparkSession, base: str, feature_sets: list[list[str]]) -> list[list[Candidate]]:
+    """Every grid candidate of every feature set, scored by cross-validation.
+
+    All fits share each pass over the rows (see :mod:`visitscore.operators.paths`).
+    """
+    rows, names = tuning_rows(spark, base), analysis_rows(spark, base, weights=None).names
+    paths = [Path(penalty, GRID_C, x, 1.0 - x, fold, _columns(names, features))
+             for features in feature_sets for penalty in GRID_PENALTIES for x in GRID_X
+             for fold in range(1, GRID_FOLDS + 1)]
+    counts = holdout_counts(rows, paths, fit_paths(rows, paths, len(names)))
+    # Axes: feature set, penalty, class weight, fold, strength, count.
+    table = np.array(counts).reshape(len(feature_sets), len(GRID_PENALTIES), len(GRID_X), GRID_FOLDS, len(GRID_C), 3)
+    return [[Candidate(penalty, C, x, _fold_scores(own[i, j, :, k]))
+             for i, penalty in enumerate(GRID_PENALTIES) for j, x in enumerate(GRID_X) for k, C in enumerate(GRID_C)]
+            for own in table]
+
+
+def _columns(names: list[str], features: list[str]) -> tuple[int, ...]:
+    """Design positions of ``features``, and of the intercept."""
+    wanted = set(features)
+    return (*(j for j, name in enumerate(names) if name in wanted), len(names))
+
+
+def refit_on_all(spark: SparkSession, base: str, chosen: list[tuple[Candidate, list[str]]]) -> list[PipelineModel]:
+    """Each configuration fitted on all rows with its own features, design included."""
+    prep = analysis_rows(spark, base, weights=None)
+    columns = [_columns(prep.names, features) for _, features in chosen]
+    fitted = fit_paths(tuning_rows(spark, base), [
+        Path(c.penalty, (c.C,), c.class0_weight, 1.0 - c.class0_weight, columns=own)
+        for (c, _), own in zip(chosen, columns)], len(prep.names))
+    return [PipelineModel(stages=[
+        prep.design, VectorSlicer(inputCol="features", outputCol="sliced", indices=list(own[:-1])),
+        SQLTransformer(statement="SELECT * EXCEPT (features), sliced AS features FROM __THIS__"),
+        tr.LogisticScorer(weights=json.dumps(weights[0][list(own)].tolist()))])
+        for own, weights in zip(columns, fitted)]
+
+
+def ranked(candidates: list[Candidate], metric: str) -> list[Candidate]:
+    return sorted(candidates, key=lambda c: (-c.scores[metric], c.penalty, c.C, c.class0_weight))
 
 
 def grid_search_job(spark: SparkSession, base: str) -> DataFrame:
-    results = grid_scores(spark, base)
-    ranked = _ranked(results, "f1")
-    best = ranked[0]
-    model = refit_best(spark, base, best[0], best[1], best[2])
+    """All grid candidates ranked by F1; the best is fitted again on all rows and saved."""
+    names = analysis_rows(spark, base, weights=None).names
+    order = ranked(grid_scores(spark, base, [names])[0], "f1")
+    model, = refit_on_all(spark, base, [(order[0], names)])
     register_model(spark, model, jobs.TRAINING_WINDOW, suffix="grid_search_best", current=False)
-    rows = [(p, float(C), float(x), float(s["f1"]), i + 1, i == 0)
-            for i, (p, C, x, s) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "penalty string, C double, class0_weight double, "
-                                       "mean_f1 double, rank int, is_best boolean")
+    return spark.createDataFrame(
+        [(c.penalty, c.C, c.class0_weight, c.scores["f1"], place, place == 1)
+         for place, c in enumerate(order, start=1)],
+        "penalty string, C double, class0_weight double, mean_f1 double, rank int, is_best boolean")
 
 
 _BEST: dict = {}
 
 
-def best_configuration(spark: SparkSession, base: str) -> list[tuple]:
+def best_configuration(spark: SparkSession, base: str) -> list[tuple[str, str, list[str], Candidate | None]]:
+    """The winner for each feature set and metric; none for a set without features."""
     key = (spark.sparkContext.applicationId, base)
-    if key in _BEST:
-        return _BEST[key]
-    prep = analysis_rows(spark, base, weights=None)
-    sets = {"all": prep.names,
-            "intersect": [r.feature for r in features_intersect_job(spark, base).collect()],
-            "union": [r.feature for r in features_union_job(spark, base).collect()]}
-    out = []
-    for name, feats in sets.items():
-        if not feats:
-            # Without features there is nothing to fit; the set still gets its rows.
-            out += [(name, metric, 0, None, None, None, None, feats) for metric in ("f1", "recall", "precision")]
-            continue
-        results = grid_scores(spark, base, None if name == "all" else feats)
-        for metric in ("f1", "recall", "precision"):
-            p, C, x, s = _ranked(results, metric)[0]
-            out.append((name, metric, len(feats), p, float(C), float(x), float(s[metric]), feats))
-    _BEST[key] = out
-    return out
+    if key not in _BEST:
+        chosen = [{r.feature for r in found.collect()} for found in _selected_sets(spark, base)]
+        names = analysis_rows(spark, base, weights=None).names
+        sets = {"all": names, "intersect": sorted(set.intersection(*chosen)), "union": sorted(set.union(*chosen))}
+        scored = {name: features for name, features in sets.items() if features}
+        results = dict(zip(scored, grid_scores(spark, base, list(scored.values()))))
+        _BEST[key] = [(name, metric, features, ranked(results[name], metric)[0] if features else None)
+                      for name, features in sets.items() for metric in TUNING_METRICS]
+    return _BEST[key]
 
 
 def best_configuration_job(spark: SparkSession, base: str) -> DataFrame:
-    rows = [r[:7] for r in best_configuration(spark, base)]
-    return spark.createDataFrame(rows, "feature_set string, metric string, n_features int, "
-                                       "penalty string, C double, class0_weight double, "
-                                       "score double")
+    rows = [(name, metric, len(features), *((c.penalty, c.C, c.class0_weight, c.scores[metric]) if c else [None] * 4))
+            for name, metric, features, c in best_configuration(spark, base)]
+    return spark.createDataFrame(rows, "feature_set string, metric string, n_features int, penalty string, "
+                                       "C double, class0_weight double, score double")
 
 
 def save_tuning_results_job(spark: SparkSession, base: str) -> DataFrame:
     """Store the winners with one timestamp and their refitted models, then reload them."""
-    best = [r for r in best_configuration(spark, base) if r[7]]
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    best = best_configuration(spark, base)
     root = table_path(spark, "tuning_results")
-    for name, metric, _, p, C, x, _, feats in best:
-        model = refit_best(spark, base, p, C, x, None if name == "all" else feats)
+    fitted = [row for row in best if row[3]]
+    models = refit_on_all(spark, base, [(candidate, features) for _, _, features, candidate in fitted])
+    for (name, metric, _, _), model in zip(fitted, models):
         model.write().overwrite().save(f"{root}_models/{name}_{metric}")
-    table = spark.createDataFrame(
-        [(r[0], r[1], r[3], r[4], r[5], r[6], now) for r in best],
-        "feature_set string, metric string, penalty string, C double, class0_weight double, "
-        "score double, saved_at timestamp")
-    table.write.mode("overwrite").parquet(root)
+    now = F.lit(dt.datetime.now(dt.timezone.utc))
+    (best_configuration_job(spark, base).drop("n_features").withColumn("saved_at", now)
+     .write.mode("overwrite").parquet(root))
     return spark.read.parquet(root)
 
 
