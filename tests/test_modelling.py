@@ -104,7 +104,8 @@ def test_saved_versions_stay_readable(spark, sf001):
     f = jobs.training_snapshot(spark, sf001)
     model, _ = modelling.fit_propensity(f)
     window = FeatureWindow(dt.date(2020, 1, 1), 1, 1)
-    name = modelling.register_model(spark, model, window, suffix="a", current=False)
+    modelling.register_model(spark, model, window, suffix="a", current=False)
+    name = modelling.model_name(window, "a")
     first = modelling.load_model(spark, name)
     expected = {r.clientId: r.probability for r in modelling.probabilities(first, f).collect()}
     modelling.register_model(spark, model, window, suffix="a", current=False)

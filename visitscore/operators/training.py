@@ -17,7 +17,7 @@ import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -249,83 +249,6 @@ def weighted_logloss(scored: DataFrame, label: str = LABEL, weight: str = "weigh
     return float(r[0] / r[1]) if r[1] else float("nan")
 
 
-# ------------------------------------------------------------------ warm start
-
-def _partial_newton(coef: np.ndarray, intercept: bool):
-    """mapInPandas body: per-partition gradient, Hessian and loss of weighted logloss."""
-
-    def run(batches):
-        import pandas as pd
-
-        g = np.zeros(len(coef))
-        h = np.zeros((len(coef), len(coef)))
-        loss = 0.0
-        for b in batches:
-            if b.empty:
-                continue
-            x = np.vstack(b["x"].to_numpy())
-            if intercept:
-                x = np.hstack([x, np.ones((len(x), 1))])
-            y = b["label"].to_numpy(dtype=float)
-            w = b["weight"].to_numpy(dtype=float)
-            z = x @ coef
-            mu = np.exp(-np.logaddexp(0.0, -z))
-            g += x.T @ (w * (mu - y))
-            h += (x * (w * mu * (1 - mu))[:, None]).T @ x
-            loss += float(np.sum(w * (np.logaddexp(0, z) - y * z)))
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "loss": [loss]})
-
-    return run
-
-
-def newton_refit(rows: DataFrame, coef: np.ndarray, intercept: bool = True, max_iter: int = 50,
-                 ridge: float = 1e-8, tol: float = 1e-10,
-                 with_hessian: bool = False):
-    """Damped Newton steps on the weighted log-loss, starting from ``coef``.
-
-    Each step is one pass over ``rows`` (``x`` array, ``label``, ``weight``):
-    every partition returns its gradient and Hessian (p + p^2 numbers), so the
-    driver receives sums, never rows. A step is halved until the loss drops,
-    so the loss never rises above that of the starting weights.
-    """
-    losses = []
-
-    def evaluate(c):
-        parts = rows.mapInPandas(_partial_newton(c, intercept),
-                                 "g array<double>, h array<double>, loss double").collect()
-        k = len(c)
-        g = np.sum([np.array(r.g) for r in parts], axis=0) if parts else np.zeros(k)
-        h = np.sum([np.array(r.h).reshape(k, k) for r in parts], axis=0) if parts else np.eye(k)
-        return g, h, float(sum(r.loss for r in parts))
-
-    g, h, loss = evaluate(coef)
-    losses.append(loss)
-    for _ in range(max_iter):
-        step = np.linalg.solve(h + ridge * np.eye(len(coef)), g)
-        t = 1.0
-        while t > 1e-6:
-            cand = coef - t * step
-            g2, h2, loss2 = evaluate(cand)
-            if loss2 <= loss:
-                break
-            t /= 2
-        else:
-            break
-        improvement = loss - loss2
-        coef, g, h, loss = cand, g2, h2, loss2
-        losses.append(loss)
-        if improvement <= tol * max(1.0, abs(loss)):
-            break
-    if with_hessian:
-        return coef, losses, h, g
-    return coef, losses
-
-
-def as_design_arrays(rows: DataFrame) -> DataFrame:
-    """``features`` vectors as plain arrays for the Newton passes."""
-    return rows.select("label", "weight", vector_to_array("features").alias("x"))
-
-
 def spec_dict(spec: DesignSpec) -> dict:
     return asdict(spec)
 
@@ -351,13 +274,13 @@ class LogisticScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return np.array(json.loads(self.getOrDefault(self.weights)), dtype=float)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import array_to_vector
-
-        w = self.coefficients()
-        beta = F.array(*[F.lit(float(v)) for v in w[:-1]])
-        x = vector_to_array("features")
-        z = F.aggregate(F.zip_with(x, beta, lambda a, b: a * b), F.lit(0.0),
-                        lambda acc, v: acc + v) + F.lit(float(w[-1]))
+        *_, intercept = w = self.coefficients()
+        # One constant for all weights; a sparse vector looks up its own places only.
+        weights = F.from_json(F.lit(json.dumps(w[:-1].tolist())), "array<double>")
+        vector = F.unwrap_udt("features")
+        terms = F.when(vector["indices"].isNull(), F.zip_with(vector["values"], weights, lambda x, b: x * b)).otherwise(
+            F.zip_with(vector["values"], vector["indices"], lambda x, i: x * weights[i]))
+        z = F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
         return dataset.withColumn("probability", array_to_vector(F.array(F.lit(1.0) - p, p)))
 

@@ -9,11 +9,13 @@ every saved model and which one is current.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import logging
 import uuid
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -31,6 +33,7 @@ from ..operators import selection as sel
 from ..operators import training as tr
 from ..operators.blocks import sparse_rows
 from ..operators.paths import Path, fit_paths, holdout_counts
+from ..operators.refit import refit
 from ..sources.tables import (materialize, overwrite_partitions, read_partition, table_path, warehouse_dir)
 from . import jobs
 
@@ -71,7 +74,7 @@ def read_index(spark: SparkSession) -> DataFrame:
 
 def register_model(spark: SparkSession, model: PipelineModel, window: FeatureWindow,
                    suffix: str = "v1", current: bool = True) -> str:
-    """Save a new version under a path of its own, then add it to the model index.
+    """Save a new version under a path of its own, add it to the model index, and return the path.
 
     Readers find a version only once it is complete, and versions that they are
     reading stay as they are.
@@ -82,7 +85,7 @@ def register_model(spark: SparkSession, model: PipelineModel, window: FeatureWin
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     (spark.createDataFrame([(name, window.scan_start, window.scan_end, current, now, path)], INDEX_SCHEMA)
      .coalesce(1).write.mode("append").parquet(table_path(spark, "model_index")))
-    return name
+    return path
 
 
 def load_model(spark: SparkSession, name: str) -> PipelineModel:
@@ -117,15 +120,16 @@ _TRAINED: dict = {}
 
 
 def train_propensity_model(spark: SparkSession, base: str) -> tuple[str, PipelineModel]:
-    """Train on the training snapshot, save, index, and reload the saved model."""
+    """Train on the training snapshot, save, index, and reload the saved model.
+
+    Models of different input folders share a name but not a version, and each call gets
+    the version that was trained on its own folder.
+    """
     key = (spark.sparkContext.applicationId, warehouse_dir(spark), base)
     if key not in _TRAINED:
-        f = jobs.training_snapshot(spark, base)
-        model, _ = fit_propensity(f)
-        name = register_model(spark, model, jobs.TRAINING_WINDOW)
-        _TRAINED[key] = name
-    name = _TRAINED[key]
-    return name, load_model(spark, name)
+        model, _ = fit_propensity(jobs.training_snapshot(spark, base))
+        _TRAINED[key] = register_model(spark, model, jobs.TRAINING_WINDOW)
+    return model_name(jobs.TRAINING_WINDOW), PipelineModel.load(_TRAINED[key])
 
 
 def train_propensity_model_job(spark: SparkSession, base: str) -> DataFrame:
@@ -137,10 +141,10 @@ def warm_start(model: PipelineModel, newer: DataFrame, max_iter: int = 50) -> Pi
     """Refit only the weights on ``newer`` rows, from the stored weights, transforms frozen."""
     design, scorer = model.stages
     prep = tr.prepare(newer, tr.DesignSpec(), design=design)
-    start = scorer.coefficients()
-    coef, _ = tr.newton_refit(tr.as_design_arrays(prep.rows), start, intercept=True,
-                              max_iter=max_iter)
-    return PipelineModel(stages=[design, tr.LogisticScorer(weights=json.dumps(coef.tolist()))])
+    rows = sparse_rows(prep.rows).persist()
+    weights = refit(rows, scorer.coefficients(), max_iter)
+    rows.unpersist()
+    return PipelineModel(stages=[design, tr.LogisticScorer(weights=json.dumps(weights.tolist()))])
 
 
 def warm_start_retrain(spark: SparkSession, base: str, new_model: bool = False):
@@ -163,6 +167,87 @@ def save_load_model_job(spark: SparkSession, base: str) -> DataFrame:
     return read_index(spark).join(served, "model_name", "left_semi").drop("path")
 
 
+# ------------------------------------------------------------------ monthly schedule
+
+RUN_DATES = tuple(dt.date(2026, month, 1) for month in (3, 4, 5, 6))
+RUN_SCHEMA = ("run_date date, training string, n_train bigint, n_train_positive bigint, n_scored bigint, "
+              "n_scored_positive bigint, precision double, recall double, auc double, first_auc double, "
+              "current_path string, first_path string")
+
+
+def finished_runs(spark: SparkSession, schedule: str) -> DataFrame:
+    """The runs that a schedule has completed, with the models that each one left."""
+    try:
+        return spark.read.schema(RUN_SCHEMA).parquet(f"{schedule}/*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUN_SCHEMA)
+
+
+def _class_counts(features: DataFrame) -> tuple[int, int]:
+    """Rows, and converters among them."""
+    return tuple(features.agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).first())
+
+
+def _quality(model_path: str | None, features: DataFrame) -> tuple[float | None, float | None, float | None]:
+    """Precision and recall above one half, and the area under the ROC curve."""
+    if model_path is None:
+        return None, None, None
+    scored = materialize(probabilities(PipelineModel.load(model_path), features), "monthly-scores")
+    m = ev.metric_columns()
+    counts = ev.confusion_counts(scored, LABEL, score="probability", threshold=SCORING_THRESHOLD)
+    return (*counts.select(m["precision"], m["recall"]).first(), ev.roc_auc(scored, LABEL, "probability").first()[0])
+
+
+def monthly_run(spark: SparkSession, base: str, day: dt.date, current: str | None, first: str | None) -> tuple:
+    """Train on the month before ``day``, then measure the current model on the month after it.
+
+    The model at ``current`` is trained further; without one a new model is trained. A month
+    without converters, or with nothing else, trains nothing.
+    """
+    window = FeatureWindow(day - dt.timedelta(days=31), lookback_days=30, window_days=30)
+    with ThreadPool(2) as pool:
+        train, scored = pool.map(lambda w: jobs.training_snapshot(spark, base, w), [
+            window, FeatureWindow(day, lookback_days=30, window_days=29)])
+    rows, positive = _class_counts(train)
+    training = "none" if positive in (0, rows) else "warm" if current else "new"
+    if training != "none":
+        model = warm_start(PipelineModel.load(current), train) if current else fit_propensity(train)[0]
+        current = register_model(spark, model, window, suffix="monthly")
+        first = first or current
+    precision, recall, auc = _quality(current, scored)
+    first_auc = auc if first == current else _quality(first, scored)[2]
+    return (day, training, rows, positive, *_class_counts(scored), precision, recall, auc, first_auc, current, first)
+
+
+def monthly_retraining(spark: SparkSession, base: str, schedule: str,
+                       days: tuple[dt.date, ...] = RUN_DATES) -> DataFrame:
+    """Run the monthly schedule up to the last of ``days`` and return all of its runs.
+
+    ``schedule`` is a folder with the state of one schedule: every finished run stores its
+    figures and the models that it leaves to the next. A call goes on after the last
+    finished run, so a schedule that was stopped halfway ends like one that was not.
+    """
+    done = {r.run_date: r for r in finished_runs(spark, schedule).collect()}
+    current = first = None
+    for day in sorted(days):
+        if day not in done:
+            run = monthly_run(spark, base, day, current, first)
+            row = spark.createDataFrame([run], RUN_SCHEMA)
+            row.coalesce(1).write.mode("overwrite").parquet(f"{schedule}/run-{day}")
+            current, first = run[-2:]
+        else:
+            current, first = done[day].current_path, done[day].first_path
+    return finished_runs(spark, schedule).drop("current_path", "first_path")
+
+
+def monthly_retraining_job(spark: SparkSession, base: str) -> DataFrame:
+    """Four monthly runs, in a schedule of this application and input folder."""
+    own = hashlib.sha256(f"{spark.sparkContext.applicationId} {base}".encode()).hexdigest()[:16]
+    return monthly_retraining(spark, base, table_path(spark, f"monthly_retraining/{own}"))
+
+
 # ------------------------------------------------------------------ scoring and serving
 
 def prediction_rows(model: PipelineModel, features: DataFrame, day: dt.date,
