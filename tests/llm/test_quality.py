@@ -34,6 +34,20 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert np.mean(right) > 0.95
 
 
+def test_documents_outside_the_sample_teach_the_views(spark):
+    """Some bad documents have a word that no labelled one has; their source gives them away."""
+    rows = [(i, "fine words that differ %d %d" % (i, i * 7) if i % 2 else "bad bad bad", "web" if i % 2 else "spam", "en")
+            for i in range(4000)]
+    rows += [(i, "new new new", "spam", "en") for i in range(4000, 4100)]
+    rows += [(9999, "new new new", "web", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "doc_id % 2 AS quality")
+    alone = score_quality(docs.where("doc_id < 300 OR doc_id = 9999"), labels)
+    taught = score_quality(docs, labels)
+    before, after = (t.where("doc_id = 9999").first().quality_score for t in (alone, taught))
+    assert after < before
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame(made_up_documents(20), "doc_id long, text string, source string, lang string, good int, x string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
