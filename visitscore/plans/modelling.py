@@ -32,6 +32,7 @@ from ..operators import sampling as smp
 from ..operators import selection as sel
 from ..operators import training as tr
 from ..operators.blocks import sparse_rows
+from ..operators.margins import fit_support_vectors
 from ..operators.paths import Path, fit_paths, holdout_counts
 from ..operators.refit import refit
 from ..sources.tables import (materialize, overwrite_partitions, read_partition, table_path, warehouse_dir)
@@ -779,7 +780,6 @@ def resampling_search_job(spark: SparkSession, base: str, folds: int = 5) -> Dat
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from pyspark.ml.classification import LinearSVC
     from pyspark.ml.feature import VectorAssembler
 
     from ..operators.oversample import MinorityNeighbours
@@ -801,9 +801,9 @@ def resampling_search_job(spark: SparkSession, base: str, folds: int = 5) -> Dat
             sample = smp.undersample(over[o], ratio=u, seed=fold)
             rows = materialize(assemble.transform(sample).select(
                 F.col(LABEL).cast("double").alias("label"), "features"), "probe-rows")
-            model = LinearSVC(maxIter=100, regParam=0.0).fit(rows)
-            scored = model.transform(test).select(
-                "label", vector_to_array("rawPrediction")[1].alias("score"))
+            *weights, _ = fit_support_vectors(sparse_rows(rows), len(SMOTE_COLUMNS)).tolist()
+            terms = F.zip_with(vector_to_array("features"), F.array(*map(F.lit, weights)), lambda x, w: x * w)
+            scored = test.select("label", F.aggregate(terms, F.lit(0.0), lambda total, x: total + x).alias("score"))
             return pair, ev.roc_auc(scored, "label", "score").collect()[0]["auc"]
 
         with ThreadPoolExecutor(max_workers=len(valid)) as pool:
