@@ -57,6 +57,17 @@ def test_certain_spans_equal_plain_search_and_stay(spark):
     assert added > 0
 
 
+def test_rare_kinds_and_loose_forms_are_found(spark):
+    """One document in 5,000 has an address that is spelled out; a few have phone numbers without a plus."""
+    rows = [(i, {0: "mail john.doe (at) example.org now", 1: "call 555-201-3344 today"}.get(i % 5000, (
+        "order 555 201 3344 7 of 1.2.3.4", "a@b.cd", "id 4111111111111112", "nothing")[i % 4])) for i in range(10_000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = find_personal_data(docs, fit_scorer(docs)).where("doc_id IN (0, 1, 5000, 5001)")
+    got = {r.doc_id: r for r in found.select("doc_id", redact(F.col("text"), F.col("personal")).alias("clean")).collect()}
+    assert got[0].clean == got[5000].clean == "mail [private] now"
+    assert got[1].clean == got[5001].clean == "call [private] today"
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "no data"), (None, None)], "doc_id long, text string")
     assert find_personal_data(docs, fit_scorer(docs)).count() == 2

@@ -2,10 +2,11 @@
 
 Strict patterns with checks find the certain spans. Looser patterns propose more,
 overlapping ones: a card number glued to a phone number fails every strict check, yet
-its own digits are still there. Boosted trees learn from a sample what the certain
-spans look like, by format and by the text before them, and score all proposals. The
-thresholds on that score are set on sampled proposals that the trees did not see.
-The trees then run as plain column expressions.
+its own digits are still there, and "name (at) host.org" is an address too. Checksums,
+counts of digits and words before a span tell which proposals are likely personal.
+Boosted trees learn that from a sample of each kind's proposals, by format and context,
+and score all proposals. The thresholds on that score rest on the proposals of all
+documents, so that a rare kind gets one as well. The trees run as plain column expressions.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ LOOSE = {
 }
 MARKS = {"email": "@|[(\\[]at[)\\]]", "ip": "[0-9]\\.[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
-SAMPLE_DOCUMENTS = 4000  # documents whose proposals the trees are fitted on
-PRECISION = 0.9  # share of certain spans that a threshold must reach among held-out proposals
+SAMPLE_PROPOSALS = 5000  # expected number for each kind that the trees are fitted on
+PRECISION = 0.9  # share of likely personal spans above a threshold
+NAMED = r"(?i)(phone|tel|call|fax|mobile|cell)\W*$"
+VERSION = r"(?i)(version|release|v|section)\W*$"
 
 
 def spans_of(text: Column, pattern: str) -> Column:
@@ -92,6 +95,20 @@ def proposals(text: Column, kind: str) -> Column:
     return F.when(text.rlike(MARKS[kind]), spans_of(text, LOOSE[kind])).otherwise(F.array().cast(SPANS))
 
 
+def is_likely(kind: str, span: Column) -> Column:
+    """Whether a proposal is probably personal data, even if it breaks the strict pattern."""
+    value, before = span["value"], span["before"]
+    if kind == "email":
+        return F.regexp_replace(value, r"\x20?[(\[]at[)\]]\x20?", "@").rlike(
+            r"^[A-Za-z0-9._%+-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}[.,;:!?]?$")
+    if kind == "phone":
+        # An international number, or one that a word before it calls a phone number.
+        return F.length(_digits(value)).between(7, 15) & (value.startswith("+") | before.rlike(NAMED))
+    if kind == "ip":
+        return is_certain(kind, value) & ~before.rlike(VERSION)
+    return is_certain(kind, value)
+
+
 def features(kind: str, span: Column) -> Column:
     """Format of a proposal and the text before it, as numbers."""
     value, before = span["value"], span["before"]
@@ -133,32 +150,35 @@ class SpanScorer:
         return F.transform(kept, lambda s: s["span"])
 
 
-def fit_scorer(docs: DataFrame, text: str = "text", key: str = "doc_id",
-               sample_documents: int = SAMPLE_DOCUMENTS, precision: float = PRECISION) -> SpanScorer:
-    """Fit trees on the proposals of sampled documents, and thresholds on every fourth document.
+def fit_scorer(docs: DataFrame, text: str = "text", sample_proposals: int = SAMPLE_PROPOSALS,
+               precision: float = PRECISION) -> SpanScorer:
+    """Fit trees on about ``sample_proposals`` proposals of each kind, and thresholds on all.
 
-    A proposal counts as personal data if it passes the check of its kind. Where the
-    sample has no proposals of both sorts, nothing can be learned and none is selected.
+    A threshold is the lowest score above which ``precision`` of a kind's proposals are
+    likely personal. Where the proposals are all of one sort, nothing can be learned and
+    none is selected.
     """
-    chosen = docs.select(F.col(key).alias("_id")).orderBy(F.xxhash64("_id")).limit(sample_documents).distinct()
     body = F.coalesce(F.col(text), F.lit(""))
-    sampled = (docs.join(F.broadcast(chosen), F.col(key) == F.col("_id"), "left_semi")
-               .select(F.pmod(F.xxhash64(key), F.lit(4)).alias("part"), body.alias("t")))
-    rows = reduce(DataFrame.unionByName, [
-        sampled.select("part", F.lit(kind).alias("kind"), F.explode(proposals(F.col("t"), kind)).alias("s"))
-        .select("part", "kind", features(kind, F.col("s")).alias("inputs"),
-                (is_certain(kind, F.col("s.value")) & F.col("s.value").rlike(f"^(?:{STRICT[kind]})$"))
-                .cast("double").alias("label"))
-        for kind in LOOSE])
-    rows = materialize(rows, "proposals")
-    train = rows.where("part > 0").withColumn("features", array_to_vector("inputs"))
+
+    def described(kind: str) -> Column:
+        return F.transform(proposals(body, kind), lambda s: F.struct(
+            F.lit(kind).alias("kind"), features(kind, s).alias("inputs"), is_likely(kind, s).cast("double").alias("label"),
+            F.xxhash64(s["value"], s["before"], s["start"]).alias("draw")))
+
+    rows = materialize(docs.select(F.explode(F.concat(*map(described, LOOSE))).alias("s")).select("s.*"), "proposals")
+    sizes = {r.kind: r["count"] for r in rows.groupBy("kind").count().collect()}
+    share = reduce(lambda rest, kind: F.when(F.col("kind") == kind, sample_proposals / sizes[kind]).otherwise(rest),
+                   sizes, F.lit(0.0))
+    drawn = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30) < share
+    train = rows.where(drawn).withColumn("features", array_to_vector("inputs"))
     if train.select("label").distinct().count() < 2:
         return SpanScorer([], {})
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=3).fit(train)
     trees = [(float(w), t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)]
     scorer = SpanScorer(trees, {})
+    # The trees have few leaves, so there are few different scores.
     down = Window.partitionBy("kind").orderBy(F.col("score").desc())
-    thresholds = (rows.where("part = 0").select("kind", "label", scorer.score(F.col("inputs")).alias("score"))
+    thresholds = (rows.select("kind", "label", scorer.score(F.col("inputs")).alias("score"))
                   .groupBy("kind", "score").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n"))
                   .withColumn("share", F.sum("good").over(down) / F.sum("n").over(down))
                   .where(F.col("share") >= precision).groupBy("kind").agg(F.min("score").alias("score")))
