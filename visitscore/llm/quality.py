@@ -30,6 +30,7 @@ ROUNDS = 3
 CONFIDENT_SHARE = 0.05  # of the other rows, labelled by each view; each round adds as many
 TAUGHT_WEIGHT = 0.2  # of all rows that a view labels, against all labelled ones
 SCORE_BINS = 6000
+BLOCK_ROWS = 1024  # documents whose views a task holds at a time
 
 
 def content_view(texts: list[str | None]) -> np.ndarray:
@@ -86,6 +87,12 @@ def _views(batch: pd.DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(batch[name]), np.float32).reshape(-1, width) for name, width in VIEWS]
 
 
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            yield _views(batch.iloc[start:start + BLOCK_ROWS])
+
+
 def _bins(scores: np.ndarray) -> np.ndarray:
     """Scores lie between -30 and 30."""
     return np.minimum((scores + 30) * (SCORE_BINS / 60), SCORE_BINS - 1).astype(int)
@@ -99,8 +106,8 @@ def confident_bins(rest: DataFrame, weights: list[np.ndarray], share: float, goo
     """
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
         total = np.zeros((2, SCORE_BINS))
-        for batch in batches:
-            for own, view, w in zip(total, _views(batch), weights):
+        for views in _blocks(batches):
+            for own, view, w in zip(total, views, weights):
                 own += np.bincount(_bins(logit(view, w)), minlength=SCORE_BINS)
         yield [*total]
 
@@ -135,8 +142,7 @@ def teach(rest: DataFrame, weights: list[np.ndarray], sure: list[tuple], labelle
     def evaluate(trial: list[np.ndarray]) -> list[list]:
         def sums(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
             total = empty()
-            for batch in batches:
-                views = _views(batch)
+            for views in _blocks(batches):
                 for learner in (0, 1):
                     worst, best, count = sure[1 - learner]
                     bins = _bins(logit(views[1 - learner], teachers[1 - learner]))
@@ -199,9 +205,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """
     @F.pandas_udf("content binary, metadata binary")
     def features(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        texts = texts_of(text)
-        return pd.DataFrame({"content": [row.tobytes() for row in content_view(texts)],
-                             "metadata": [row.tobytes() for row in metadata_view(texts, source, lang)]})
+        found = {"content": [], "metadata": []}
+        for start in range(0, len(text), BLOCK_ROWS):
+            own = slice(start, start + BLOCK_ROWS)
+            texts = texts_of(text.iloc[own])
+            found["content"] += [row.tobytes() for row in content_view(texts)]
+            found["metadata"] += [row.tobytes() for row in metadata_view(texts, source.iloc[own], lang.iloc[own])]
+        return pd.DataFrame(found)
 
     known = labels.select("doc_id", F.col("quality").cast("double").alias("_good")).where("_good IS NOT NULL")
     chosen = materialize(known.orderBy(F.xxhash64("doc_id", F.lit(5)), "_good").limit(sample_rows)
@@ -222,8 +232,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     @F.pandas_udf("double")
     def probability(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for text, source, lang in batches:
-            texts = texts_of(text)
-            yield pd.Series(model.value.probability(content_view(texts), metadata_view(texts, source, lang)))
+            scores = [np.zeros(0)]
+            for start in range(0, len(text), BLOCK_ROWS):
+                own = slice(start, start + BLOCK_ROWS)
+                texts = texts_of(text.iloc[own])
+                scores.append(model.value.probability(
+                    content_view(texts), metadata_view(texts, source.iloc[own], lang.iloc[own])))
+            yield pd.Series(np.concatenate(scores))
 
     return docs.withColumn(score, probability("text", "source", "lang"))
 
