@@ -83,8 +83,14 @@ class QualityModel:
 VIEWS = (("content", WORD_BINS + 6), ("metadata", 2 * NAME_BINS + 4))
 
 
+def _packed(view: np.ndarray) -> list[bytes]:
+    """Rows in half precision, which shares and logarithms do not exceed."""
+    return [row.tobytes() for row in view.astype(np.float16)]
+
+
 def _views(batch: pd.DataFrame) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(batch[name]), np.float32).reshape(-1, width) for name, width in VIEWS]
+    return [np.frombuffer(b"".join(batch[name]), np.float16).reshape(-1, width).astype(np.float32)
+            for name, width in VIEWS]
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
@@ -209,8 +215,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         for start in range(0, len(text), BLOCK_ROWS):
             own = slice(start, start + BLOCK_ROWS)
             texts = texts_of(text.iloc[own])
-            found["content"] += [row.tobytes() for row in content_view(texts)]
-            found["metadata"] += [row.tobytes() for row in metadata_view(texts, source.iloc[own], lang.iloc[own])]
+            found["content"] += _packed(content_view(texts))
+            found["metadata"] += _packed(metadata_view(texts, source.iloc[own], lang.iloc[own]))
         return pd.DataFrame(found)
 
     known = labels.select("doc_id", F.col("quality").cast("double").alias("_good")).where("_good IS NOT NULL")
