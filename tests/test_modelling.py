@@ -58,6 +58,14 @@ def test_fit_logistic_is_optimal(spark, base):
     assert abs(grad_b) < 1e-3 * w.sum()
 
 
+def test_fit_logistic_needs_few_passes(spark, base):
+    prep = modelling.analysis_rows(spark, base)
+    spark.sparkContext.setJobGroup("one-fit", "count the jobs of a fit")
+    tr.fit_logistic_model(prep)
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-fit")) < 60
+
+
 def test_select_k_best_matches_numpy(spark, base):
     prep = modelling.analysis_rows(spark, base, weights=None)
     got = {r.feature: r for r in modelling.select_k_best_job(spark, base).collect()}
