@@ -111,6 +111,12 @@ def _parts(spark):
     return FeatureParts(sessions, FeatureWindow(dt.date(2024, 1, 11), 7, 10))
 
 
+def test_last_step_joins_stored_tables_only(spark):
+    """Each join of large tables in one task takes memory of its own."""
+    plan = _parts(spark).features()._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("Join ") <= 5
+
+
 def test_scan_hits_and_conversions(spark):
     parts = _parts(spark)
     assert sorted(r.clientId for r in parts.rows.collect()) == ["buyer", "buyer", "looker"]
