@@ -7,8 +7,8 @@ import pytest
 from pyspark.ml.linalg import SparseVector, Vectors
 
 from visitscore.operators import training as tr
-from visitscore.operators.blocks import sparse_rows
-from visitscore.operators.paths import Path, fit_paths, holdout_counts, sparse_minimum
+from visitscore.operators.blocks import sparse_rows, spread
+from visitscore.operators.paths import Path, Point, evaluate, fit_paths, holdout_counts, sparse_minimum
 from visitscore.operators.selection import backward_elimination, dependent_columns, logit_summary
 
 
@@ -136,3 +136,24 @@ def test_dependent_columns_ignore_scale():
     assert dependent_columns(x.T @ x) == []
     x[:, 3] = x[:, 0] * 1e6 - x[:, 1]
     assert len(dependent_columns(x.T @ x)) == 1
+
+
+def test_shared_products_give_the_curvature_of_every_fit(spark):
+    x, y, fold = singular(5)
+    rows, width = sparse_rows(design(spark, x, y, fold)), x.shape[1]
+    paths = [Path("l2", (1.0,), holdout=f) for f in (1, 2)]
+    zero, active = np.zeros(width + 1), [np.array([0, 3, width]), np.arange(width + 1)]
+    together = [Point(zero, a) for a in active]
+    evaluate(rows, paths, [1.0, 1.0], together, [Point(zero, a, negative=zero, positive=zero) for a in active])
+    full = np.column_stack([x, np.ones(len(x))])
+    for path, point in zip(paths, together):
+        own = full[fold != path.holdout][:, point.active]
+        np.testing.assert_allclose(point.curvature, own.T @ own / 4, atol=1e-9)
+
+
+def test_fits_pass_over_stored_rows_with_all_cores(spark, tmp_path):
+    x, y, fold = singular(6)
+    sparse_rows(design(spark, x, y, fold)).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    kept = spread(spark.read.parquet(str(tmp_path / "rows")))
+    assert kept.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and kept.count() == len(x)
+    kept.unpersist()
