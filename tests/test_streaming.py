@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from visitscore.sources.sessions import SESSION_SCHEMA
+from visitscore.config import FeatureWindow
+from visitscore.plans import features
+from visitscore.sources.sessions import SESSION_SCHEMA, read_sessions
 from visitscore.streaming.shards import days_to_score, start_shard_scoring
 
 FIRST = dt.date(2024, 3, 10)
@@ -48,3 +50,25 @@ def test_days_that_a_shard_concerns():
     present = {"20240309", "20240310", "20240313", "20240314", "20240315"}
     assert [d.day for d in days_to_score({"20240310"}, present, FIRST, 3)] == [10, 13, 14]
     assert days_to_score(set(), present, FIRST, 3) == []
+
+
+def test_days_that_land_together_share_one_reading_of_the_hits(spark, tmp_path, monkeypatch):
+    folder, results, checkpoint = (str(tmp_path / n) for n in ("sessions", "results", "checkpoint"))
+    for day, clients in ((9, ["a", "b"]), (10, ["a"]), (11, ["b", "c"]), (12, ["a"])):
+        land(spark, folder, day, clients)
+    readings, measure = [], features.measured_rows
+    monkeypatch.setattr(features, "measured_rows", lambda *args: readings.append(1) or measure(*args))
+    catch_up(spark, folder, results, checkpoint)
+    assert readings == [1]
+
+
+def test_shared_rows_give_the_features_of_a_window_of_its_own(spark, tmp_path):
+    folder = str(tmp_path / "sessions")
+    for day, clients in ((8, ["a", "b"]), (9, ["b", "b"]), (10, ["a", "c"]), (11, ["b", "c"])):
+        land(spark, folder, day, clients)
+    sessions = read_sessions(spark, folder)
+    windows = [FeatureWindow(dt.date(2024, 3, 10), 3, 1), FeatureWindow(dt.date(2024, 3, 9), 1, 1)]
+    shared = features.shared_measures(sessions, windows)
+    for window in windows:
+        own = features.build_features(sessions, window).orderBy("clientId").collect()
+        assert own and features.features_of_measures(shared, window).orderBy("clientId").collect() == own

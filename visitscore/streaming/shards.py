@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import AUDIENCE_THRESHOLD, FeatureWindow
-from ..plans.features import build_features
+from ..plans.features import features_of_measures, shared_measures
 from ..plans.jobs import BACKTEST_WINDOW
 from ..plans.modelling import prediction_rows, train_propensity_model
 from ..sources.catalog import Catalog
@@ -60,11 +60,15 @@ def start_shard_scoring(spark: SparkSession, sessions_path: str, score: Callable
     def handle(batch: DataFrame, _epoch: int) -> None:
         sessions = read_sessions(spark, sessions_path)
 
+        days = days_to_score(shard_dates(batch), shard_dates(sessions), first_day, lookback_days)
+        if not days:
+            return
+        measured = shared_measures(sessions, [serving_window(day, lookback_days) for day in days])
+
         def store(day: dt.date) -> None:
-            rows = score(build_features(sessions, serving_window(day, lookback_days)), day)
+            rows = score(features_of_measures(measured, serving_window(day, lookback_days)), day)
             rows.drop("prediction_date").write.mode("overwrite").parquet(f"{results}/prediction_date={day}")
 
-        days = days_to_score(shard_dates(batch), shard_dates(sessions), first_day, lookback_days)
         with ThreadPool(DAYS_AT_ONCE) as pool:
             pool.map(store, days, chunksize=1)
 
