@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.linalg import SparseVector, Vectors
 
 from visitscore.operators import training as tr
-from visitscore.operators.blocks import sparse_rows, spread
+from visitscore.operators.blocks import block_sums, sparse_rows, spread
 from visitscore.operators.paths import Path, Point, evaluate, fit_paths, holdout_counts, sparse_minimum
 from visitscore.operators.selection import backward_elimination, dependent_columns, logit_summary
 
@@ -53,6 +53,15 @@ def test_paths_reach_the_objective_of_single_fits_on_dependent_columns(spark):
     assert set(np.flatnonzero(fitted[2][0])) <= {0, 3, 9}
 
 
+def test_sums_over_many_partitions_count_every_row(spark):
+    x, y, _ = singular(8)
+    rows = sparse_rows(design(spark, x, y).repartition(70))
+    total, = block_sums(rows, lambda blocks: ([np.array([len(b.label), b.label.sum()])] for b in blocks), [2], True)
+    assert total.tolist() == [len(x), y.sum()]
+    empty, = block_sums(rows.where("label > 1"), lambda blocks: ([np.ones(2)] for _ in blocks), [2], True)
+    assert empty.tolist() == [0, 0]
+
+
 def test_holdout_counts_match_a_count_by_hand(spark):
     x, y, fold = singular(2)
     rows = sparse_rows(design(spark, x, y, fold))
