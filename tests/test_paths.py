@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector, Vectors
 
+from visitscore.operators import paths as fits
 from visitscore.operators import training as tr
 from visitscore.operators.blocks import block_sums, sparse_rows, spread
 from visitscore.operators.paths import Path, Point, evaluate, fit_paths, holdout_counts, sparse_minimum
@@ -53,6 +54,22 @@ def test_paths_reach_the_objective_of_single_fits_on_dependent_columns(spark):
     assert set(np.flatnonzero(fitted[2][0])) <= {0, 3, 9}
 
 
+def test_curvature_of_one_pass_is_bounded_however_many_paths_there_are(spark, monkeypatch):
+    x, y, fold = singular(7)
+    rows, width, sizes = sparse_rows(design(spark, x, y, fold)).cache(), x.shape[1], []
+    paths = [Path("l2", (1.0,), share, 1.0 - share, f) for share in (0.3, 0.6) for f in (1, 2, 3)]
+    together = fit_paths(rows, paths, width)
+
+    def measured(rows, paths, strengths, trials, known):
+        sizes.append(sum(len(p.active) ** 2 for p in trials))
+        return evaluate(rows, paths, strengths, trials, known)
+
+    monkeypatch.setattr(fits, "evaluate", measured)
+    monkeypatch.setattr(fits, "CURVATURES", 2 * (width + 1) ** 2)
+    np.testing.assert_allclose(fit_paths(rows, paths, width), together, atol=1e-6)
+    assert max(sizes) == 2 * (width + 1) ** 2
+
+
 def test_sums_over_many_partitions_count_every_row(spark):
     x, y, _ = singular(8)
     rows = sparse_rows(design(spark, x, y).repartition(70))
