@@ -1,10 +1,11 @@
 """Positions and running totals must be exact on tables of many partitions."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from visitscore.functions.ranking import running_totals
-from visitscore.operators.evaluation import roc_curve
+from visitscore.operators.evaluation import roc_auc, roc_curve
 from visitscore.operators.sampling import stratified_split
 
 ROWS = 400_000
@@ -35,3 +36,15 @@ def test_split_sizes_and_curve_end(spark):
     assert sizes == {(0, "test"): 72_000, (0, "train"): 288_000, (1, "test"): 8_000, (1, "train"): 32_000}
     end = roc_curve(rows, "has_converted", "score").agg(F.max("tpr"), F.max("fpr")).first()
     assert tuple(end) == (1.0, 1.0)
+
+
+def test_area_under_the_curve_of_every_group(spark):
+    rows = made_up_rows(spark).where("rand(5) < 0.01").withColumn("fold", F.crc32(F.col("clientId").cast("string")) % 3).cache()
+    found = {r.fold: r.auc for r in roc_auc(rows, "has_converted", "score", ["fold"]).collect()}
+    assert len(found) == 3
+    for fold, own in rows.select("fold", "has_converted", "score").toPandas().groupby("fold"):
+        up, down = (own[own.has_converted == c].score.to_numpy() for c in (1, 0))
+        won = (up[:, None] > down).sum() + 0.5 * (up[:, None] == down).sum()
+        assert found[fold] == pytest.approx(won / (len(up) * len(down)), abs=1e-12)
+    one_class = rows.where("has_converted = 0")
+    assert roc_auc(one_class, "has_converted", "score").collect() == [(None,)]
