@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from visitscore.config import FeatureWindow
 from visitscore.operators import hits as hit_views
 from visitscore.operators import visitors
-from visitscore.operators.visits import EventRules
+from visitscore.operators.visits import EventRules, cutting_payments, visit_table
 from visitscore.plans.features import FEATURE_COLUMNS, FeatureParts, build_features
 from visitscore.sources.sessions import SESSION_SCHEMA
 
@@ -75,6 +75,20 @@ def test_cutoff_page_first_gives_no_row(spark):
     assert build_features(sessions, FeatureWindow(dt.date(2024, 1, 11), 7, 10)).count() == 0
 
 
+def test_payment_cuts_other_parts_of_its_visit(spark):
+    """Only a made-up visit in two parts needs its payment looked up; each visit becomes one row."""
+    split = _visit("v1", "2024-01-12T23:50:00", "s", [_hit(1, 0, "/a"), _hit(3, 9, "/buy/processPayU")])
+    rows = [split, {**split, "date": "20240113", "visitNumber": 2, "hits": [_hit(2, 5, "/b"), _hit(4, 700, "/z")]},
+            _visit("v2", "2024-01-12T10:00:00", "s", [_hit(1, 0, "/a"), _hit(2, 9, "/buy/processPayU"), _hit(3, 10, "/z")]),
+            _visit("v3", "2024-01-12T10:00:00", "s", [_hit(1, 0, "/a")])]
+    sessions = spark.createDataFrame([Row(**r) for r in rows], SESSION_SCHEMA)
+    payments = cutting_payments(sessions.withColumn("row_payment", hit_views.row_payment_hit()))
+    assert [(r.clientId, r.visit_pay_hit) for r in payments.collect()] == [("v1", 3)]
+    visits = {r.clientId: r for r in visit_table(sessions).collect()}
+    assert {c: (r.n_numbered, r.p_max, r.visit_pay_hit, len(r.numbers)) for c, r in visits.items()} == {
+        "v1": (2, "/b", 3, 2), "v2": (1, "/a", 2, 1), "v3": (1, "/a", None, 1)}
+
+
 def test_future_window_refused():
     w = FeatureWindow(dt.date(2026, 7, 10), 3, 5)
     with pytest.raises(ValueError):
